@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.plans import models
+from voltlake.operators import shred
+from voltlake.plans import ingest, models
 from voltlake.session import use_utc
 from voltlake.sources import tables
 
@@ -72,3 +73,117 @@ def weather_across_stations(spark: SparkSession, folder: str) -> DataFrame:
 def mart_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly mart: price spine with generation and weather alongside."""
     return _gold(spark, folder)["mart_hourly"]
+
+
+# ---------------------------------------------------------------- payloads
+
+
+def _price_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return shred.spread_payloads(tables.price_documents(spark, folder), "doc_id")
+
+
+def _grid_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return shred.spread_payloads(tables.grid_pages(spark, folder), "page_id")
+
+
+def _weather_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return shred.spread_payloads(tables.weather_documents(spark, folder), "doc_id")
+
+
+def shred_price_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed price point of usable documents, before expansion."""
+    use_utc(spark)
+    points = shred.price_points(shred.parse_price_documents(_price_documents(spark, folder)))
+    return points.select(
+        "doc_id", "period_index", "point_index", "period_start", "period_end", "resolution_minutes", "position", "price"
+    )
+
+
+def expand_price_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Price points forward-filled onto each period's slot grid."""
+    use_utc(spark)
+    return ingest.price_slots(_price_documents(spark, folder)).select("doc_id", "period_index", "time", "price")
+
+
+def shred_grid_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of usable grid pages, tagged with the requested dataset."""
+    use_utc(spark)
+    return ingest.generation_records(_grid_pages(spark, folder)).select(
+        "page_id", "request_id", "dataset_id", "page", "ordinal", "start_time", "end_time", "value"
+    )
+
+
+def shred_weather_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Long observation rows of usable weather documents, tagged with the requested station."""
+    use_utc(spark)
+    return ingest.weather_rows(_weather_documents(spark, folder)).select(
+        "doc_id", "member_index", "station_id", "time", "parameter_name", "parameter_value"
+    )
+
+
+def _validation(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.validate_payloads(
+        _price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder)
+    )
+
+
+def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Usability, first failing reason and yielded rows of every archived payload."""
+    use_utc(spark)
+    return _validation(spark, folder).select("source", "payload_id", "usable", "reason", "rows")
+
+
+def parsed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads archived and rows parsed per request."""
+    use_utc(spark)
+    return ingest.parsed_row_counts(tables.fetch_requests(spark, folder), _validation(spark, folder))
+
+
+def check_load_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and length constraints of each feed's shredded rows, checked before a load."""
+    use_utc(spark)
+    return ingest.check_load_constraints(
+        _price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder)
+    )
+
+
+def batch_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC hours touched by the archived payloads, per feed."""
+    use_utc(spark)
+    return ingest.batch_hours(_price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder))
+
+
+def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after loading every archived price document."""
+    use_utc(spark)
+    return ingest.ingest_prices(_price_documents(spark, folder), tables.prices(spark, folder))
+
+
+def load_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price rows a load of the archive appends."""
+    use_utc(spark)
+    return ingest.load_prices(_price_documents(spark, folder), tables.prices(spark, folder))
+
+
+def ingest_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """The generation table after loading every archived grid page."""
+    use_utc(spark)
+    return ingest.ingest_generation(_grid_pages(spark, folder), tables.generation(spark, folder))
+
+
+def load_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """The generation rows a load of the archive appends."""
+    use_utc(spark)
+    return ingest.load_generation(_grid_pages(spark, folder), tables.generation(spark, folder))
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather table after loading every archived weather document."""
+    use_utc(spark)
+    return ingest.ingest_weather(_weather_documents(spark, folder), tables.weather(spark, folder))
+
+
+def load_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather rows a load of the archive appends."""
+    use_utc(spark)
+    return ingest.load_weather(_weather_documents(spark, folder), tables.weather(spark, folder))
