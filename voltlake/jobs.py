@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import shred
-from voltlake.plans import ingest, models
-from voltlake.session import use_utc
+from voltlake.plans import analytics, ingest, models, publish
+from voltlake.session import shared_folder, use_utc
 from voltlake.sources import tables
 
 
@@ -187,3 +187,98 @@ def load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather rows a load of the archive appends."""
     use_utc(spark)
     return ingest.load_weather(_weather_documents(spark, folder), tables.weather(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def fact_generation_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean MW per grid dataset, unlabelled datasets kept apart."""
+    use_utc(spark)
+    return analytics.fact_generation_by_dataset(tables.generation(spark, folder))
+
+
+def fact_weather_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean of every weather parameter per station, long form."""
+    use_utc(spark)
+    return analytics.fact_weather_long(tables.weather(spark, folder))
+
+
+def missing_price_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC hours inside the stored price range without a price."""
+    use_utc(spark)
+    return analytics.missing_price_hours(tables.prices(spark, folder))
+
+
+def generation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a known generation series has no interval."""
+    use_utc(spark)
+    return analytics.generation_gaps(tables.generation(spark, folder))
+
+
+def series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Series dimension of the stored grid datasets."""
+    use_utc(spark)
+    return analytics.series_summary(tables.generation(spark, folder))
+
+
+def station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Station dimension with observation span and volume."""
+    use_utc(spark)
+    return analytics.station_summary(tables.stations(spark, folder), tables.weather(spark, folder))
+
+
+def hour_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour dimension over the stored price range."""
+    use_utc(spark)
+    return analytics.hour_calendar(tables.prices(spark, folder))
+
+
+def daily_local_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Price statistics per Helsinki calendar day."""
+    use_utc(spark)
+    return analytics.daily_local_price_stats(models.stg_prices(tables.prices(spark, folder)))
+
+
+def wind_forecast_error_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily accuracy of the wind forecast against measured wind output."""
+    use_utc(spark)
+    stg = models.labelled_only(models.stg_generation(tables.generation(spark, folder)))
+    return analytics.wind_forecast_error_daily(models.pivot_generation(stg))
+
+
+def capacity_weighted_wind_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly wind speed weighted by station wind capacity."""
+    use_utc(spark)
+    fw = models.fact_weather(models.stg_weather(tables.weather(spark, folder)))
+    return analytics.capacity_weighted_wind_speed(fw, tables.stations(spark, folder))
+
+
+def price_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of hourly mart measures."""
+    return analytics.price_weather_correlation(mart_hourly(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve declared data tests on the silver models."""
+    use_utc(spark)
+    return publish.quality_report(
+        tables.prices(spark, folder), tables.generation(spark, folder), tables.weather(spark, folder)
+    )
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver views, rebuild facts and mart, report row counts.
+
+    Tables are written under ``<shared folder>/gold`` when the session names
+    a shared checkpoint folder; otherwise the counts come from the plans.
+    """
+    use_utc(spark)
+    shared = shared_folder(spark)
+    return publish.build_gold(
+        spark,
+        tables.prices(spark, folder),
+        tables.generation(spark, folder),
+        tables.weather(spark, folder),
+        f"{shared}/gold" if shared else None,
+    )
