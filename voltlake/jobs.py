@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import shred
-from voltlake.plans import analytics, ingest, models, publish
+from voltlake.plans import analytics, archive, ingest, models, publish, revisions
 from voltlake.session import shared_folder, use_utc
 from voltlake.sources import tables
 
@@ -282,3 +282,81 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
         tables.weather(spark, folder),
         f"{shared}/gold" if shared else None,
     )
+
+
+# ---------------------------------------------------------------- archive
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Price times whose stored and archived prices disagree."""
+    use_utc(spark)
+    return revisions.price_revisions(_price_documents(spark, folder), tables.prices(spark, folder))
+
+
+def discarded_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid keys whose stored and archived values disagree."""
+    use_utc(spark)
+    return revisions.discarded_revisions(_grid_pages(spark, folder), tables.generation(spark, folder))
+
+
+def bronze_record_redundancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived records per distinct interval, per grid dataset."""
+    use_utc(spark)
+    return revisions.bronze_record_redundancy(_grid_pages(spark, folder))
+
+
+def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads whose bytes repeat an earlier payload of the same source."""
+    return archive.duplicate_payloads(
+        tables.price_documents(spark, folder), tables.grid_pages(spark, folder), tables.weather_documents(spark, folder)
+    )
+
+
+def retry_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose responses are missing or incomplete in the archive."""
+    use_utc(spark)
+    return archive.retry_failed_requests(
+        tables.fetch_requests(spark, folder),
+        tables.price_documents(spark, folder),
+        tables.grid_pages(spark, folder),
+        tables.weather_documents(spark, folder),
+    )
+
+
+def grid_request_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grid request's records as one JSON array in page order."""
+    return archive.grid_request_archive(tables.grid_pages(spark, folder))
+
+
+def archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the archive as a bronze table partitioned by source and fetch date.
+
+    The table is written to ``<shared folder>/bronze`` when the session names
+    a shared checkpoint folder; otherwise the rows are returned unwritten.
+    """
+    use_utc(spark)
+    shared = shared_folder(spark)
+    return archive.archive_payloads(
+        spark,
+        tables.price_documents(spark, folder),
+        tables.grid_pages(spark, folder),
+        tables.weather_documents(spark, folder),
+        f"{shared}/bronze" if shared else None,
+    )
+
+
+def rebuild_raw_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Reprocess every archived payload into fresh raw tables.
+
+    Tables are written under ``<shared folder>/rebuild`` when the session
+    names a shared checkpoint folder; otherwise the counts come from the plans.
+    """
+    use_utc(spark)
+    shared = shared_folder(spark)
+    return archive.rebuild_raw_from_bronze(
+        spark,
+        _price_documents(spark, folder),
+        _grid_pages(spark, folder),
+        _weather_documents(spark, folder),
+        f"{shared}/rebuild" if shared else None,
+    )
