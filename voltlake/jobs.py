@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import shred
-from voltlake.plans import analytics, archive, ingest, models, publish, revisions
+from voltlake.plans import analytics, archive, forecast, ingest, models, publish, revisions
 from voltlake.session import shared_folder, use_utc
 from voltlake.sources import tables
 
@@ -360,3 +360,19 @@ def rebuild_raw_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
         _weather_documents(spark, folder),
         f"{shared}/rebuild" if shared else None,
     )
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def wind_production_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind production predicted from weather for the latest fifth of the labelled hours."""
+    use_utc(spark)
+    stg = models.labelled_only(models.stg_generation(tables.generation(spark, folder)))
+    fw = models.fact_weather(models.stg_weather(tables.weather(spark, folder)))
+    examples = forecast.wind_examples(
+        models.pivot_generation(stg),
+        analytics.capacity_weighted_wind_speed(fw, tables.stations(spark, folder)),
+        models.weather_across_stations(fw),
+    )
+    return forecast.forecast(examples)
