@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import shred
 from voltlake.plans import analytics, archive, forecast, ingest, models, publish, revisions
-from voltlake.session import shared_folder, use_utc
+from voltlake.session import shared_folder, state_root, use_utc
 from voltlake.sources import tables
+from voltlake.streaming import gold, loads
 
 
 def _gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -376,3 +377,58 @@ def wind_production_forecast(spark: SparkSession, folder: str) -> DataFrame:
         models.weather_across_stations(fw),
     )
     return forecast.forecast(examples)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{state_root(spark)}/streams/{loads.location_key(folder)}/{name}"
+
+
+def _archive_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    feed = loads.FEEDS[name]
+    return loads.archive_stream(spark, feed, tables.stream_location(spark, folder, feed.archive))
+
+
+def _stream_load(spark: SparkSession, folder: str, name: str, starting: DataFrame) -> DataFrame:
+    use_utc(spark)
+    where = loads.StreamLocations.under(_stream_root(spark, folder, name), name)
+    return loads.run_to_end(spark, loads.FEEDS[name], _archive_stream(spark, folder, name), starting, where)
+
+
+def stream_ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the price archive into the price table; returns the table as loaded.
+
+    State (table folders, quarantine, checkpoint) lives under the session's
+    shared checkpoint folder, one set per archive folder, so a second run
+    resumes where the first stopped.
+    """
+    return _stream_load(spark, folder, "prices", tables.prices(spark, folder))
+
+
+def stream_ingest_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the grid page archive into the generation table."""
+    return _stream_load(spark, folder, "generation", tables.generation(spark, folder))
+
+
+def stream_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the weather document archive into the weather table."""
+    return _stream_load(spark, folder, "weather", tables.weather(spark, folder))
+
+
+def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all three archives, loading raw tables and refreshing touched gold hours.
+
+    Returns the hourly mart as refreshed.
+    """
+    use_utc(spark)
+    root = _stream_root(spark, folder, "gold_refresh")
+    payloads = gold.envelopes(*[_archive_stream(spark, folder, name) for name in ("prices", "generation", "weather")])
+    starting = {
+        "prices": tables.prices(spark, folder),
+        "generation": tables.generation(spark, folder),
+        "weather": tables.weather(spark, folder),
+    }
+    gold.start_refresh(spark, payloads, starting, root).awaitTermination()
+    return gold.read_gold(spark, root, "mart_hourly")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +37,20 @@ def shared_folder(spark: SparkSession) -> str | None:
     """The shared checkpoint folder when the session names one, else None."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return root.rstrip("/") if root else None
+
+
+def state_root(spark: SparkSession) -> str:
+    """Folder for streaming state and written tables.
+
+    The shared checkpoint folder when the session names one.  A local-mode
+    session without one gets a fresh folder of its own, set as its
+    checkpoint folder; on a cluster a missing setting is an error, since a
+    machine-local folder would not be seen by the executors.
+    """
+    root = shared_folder(spark)
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-state-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")

@@ -78,3 +78,17 @@ def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a stored raw table written by the loaders, with its fixed schema."""
     schema, _ = schemas.RAW_TABLES[name]
     return spark.read.schema(schema).parquet(path)
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> str:
+    """A location the file stream source accepts for table ``name`` of a folder.
+
+    The stream source lists folders or glob patterns, not single files; a
+    table stored as one file is given as a pattern that matches only it.
+    """
+    path = table_path(folder, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
