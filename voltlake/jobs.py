@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.operators import shred
 from voltlake.plans import analytics, archive, forecast, ingest, models, publish, revisions
 from voltlake.session import shared_folder, state_root, use_utc
-from voltlake.sources import tables
+from voltlake.sources import fetch, tables
 from voltlake.streaming import gold, loads
 
 
@@ -432,3 +432,37 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     }
     gold.start_refresh(spark, payloads, starting, root).awaitTermination()
     return gold.read_gold(spark, root, "mart_hourly")
+
+
+# ---------------------------------------------------------------- fetching
+
+
+def _fetch(spark: SparkSession, folder: str, source: str, archive_folder: str, transport, credentials) -> DataFrame:
+    archive_name = {"entso_e": "price_documents", "fingrid": "grid_pages", "fmi": "weather_documents"}[source]
+    return fetch.fetch_and_archive(
+        tables.fetch_requests(spark, folder), source, tables.table_path(archive_folder, archive_name), transport, credentials
+    )
+
+
+def fetch_prices(
+    spark: SparkSession, folder: str, archive_folder: str,
+    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
+) -> DataFrame:
+    """Fetch the price requests of a folder's request log and archive the documents under ``archive_folder``."""
+    return _fetch(spark, folder, "entso_e", archive_folder, transport, credentials)
+
+
+def fetch_grid_pages(
+    spark: SparkSession, folder: str, archive_folder: str,
+    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
+) -> DataFrame:
+    """Fetch every page of the grid requests and archive each page under ``archive_folder``."""
+    return _fetch(spark, folder, "fingrid", archive_folder, transport, credentials)
+
+
+def fetch_weather_observations(
+    spark: SparkSession, folder: str, archive_folder: str,
+    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
+) -> DataFrame:
+    """Fetch the weather requests and archive the WFS documents under ``archive_folder``."""
+    return _fetch(spark, folder, "fmi", archive_folder, transport, credentials)
