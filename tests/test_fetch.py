@@ -79,3 +79,21 @@ def test_fetch_and_archive(spark, scratch_dir):
     assert docs.count() == 2 and weather_docs.count() == 1
     retry = archive.retry_failed_requests(requests, docs, pages, weather_docs).collect()
     assert sorted(r["request_id"] for r in retry) == [6]
+
+
+def test_ingest_feed_loads_once(spark, scratch_dir):
+    from voltlake.plans import feeds
+
+    requests = _requests(spark)
+    archive_folder = os.path.join(scratch_dir, "feed-archive")
+    raw_folder = os.path.join(scratch_dir, "feed-raw")
+    counts = {r["request_id"]: r for r in feeds.ingest_feed(spark, requests, "fingrid", archive_folder, raw_folder, fake_transport).collect()}
+    # Three made-up pages of one record each per request.
+    assert {k: (r["payloads"], r["rows_parsed"]) for k, r in counts.items()} == {3: (3, 3), 4: (3, 3)}
+    generation = spark.read.parquet(os.path.join(raw_folder, "generation.parquet"))
+    first = sorted((r["dataset_id"], r["value"]) for r in generation.collect())
+    # Every page of a request covers the same interval; the first page wins.
+    assert first == [(75, 1.0), (193, 1.0)]
+    feeds.ingest_feed(spark, requests, "fingrid", archive_folder, raw_folder, fake_transport).collect()
+    again = sorted((r["dataset_id"], r["value"]) for r in spark.read.parquet(os.path.join(raw_folder, "generation.parquet")).collect())
+    assert again == first

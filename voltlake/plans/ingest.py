@@ -6,7 +6,7 @@ stored table lacks.  Arrival order is the fetch time, then the payload id,
 then the position inside the payload.
 
 All functions map DataFrames to DataFrames; writing is left to
-:mod:`voltlake.plans.tables_io`, so the same plans serve batch jobs,
+:mod:`voltlake.plans.feeds`, so the same plans serve batch jobs,
 streaming micro-batches and checks.
 """
 
