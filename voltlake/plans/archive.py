@@ -18,9 +18,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from voltlake.functions.timecols import utc_date, utc_wall_clock
+from voltlake.operators import shred
 from voltlake.plans import ingest
+from voltlake.session import state_root
 from voltlake.sources import tables
 from voltlake.vocabulary import ARCHIVE_EXTENSIONS, SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
@@ -134,32 +137,45 @@ def archive_payloads(
 def duplicate_payloads(price_documents: DataFrame, grid_pages: DataFrame, weather_documents: DataFrame) -> DataFrame:
     """Payloads whose bytes repeat a payload of the same source with a smaller id.
 
-    Payload bytes are large, so they are not shuffled wholesale: first only
-    ``(source, SHA-256, length, id)`` is grouped to find digests that occur
-    more than once; only payloads with such a digest are then grouped by
-    their exact bytes, so equality is decided on bytes, never on the digest.
-    Both groupings are partial aggregates (``count``, ``min``), combined
-    map-side, so a payload repeated in a third of the archive costs one
-    partial row per task; the final join of a hot group is left to adaptive
-    skew-join splitting.
+    Payload bytes are by far the widest data, so they cross the network
+    once, and combined: grouping by ``(source, SHA-256, length, bytes)`` with
+    ``min(id)`` and ``count`` is a partial aggregate, so equal payloads inside
+    a task collapse to one row before the shuffle.  The result, one narrow
+    row per repeated digest, is checkpointed to the shared folder, so the
+    archive is grouped once however often the result is read.  Ids then
+    meet their group by digest, moving no bytes.  A digest that stands for
+    one byte string identifies it exactly; only if some digest is shared by
+    different byte strings (never observed for SHA-256) are those payloads
+    matched on their bytes.
     """
+    state_root(price_documents.sparkSession)
     payloads = _payloads(price_documents, grid_pages, weather_documents).select(
         "source", "payload_id", "payload", F.sha2("payload", 256).alias("_digest"), F.octet_length("payload").alias("_len")
     )
+    digest = ["source", "_digest", "_len"]
+    variants = payloads.groupBy(*digest, "payload").agg(
+        F.min("payload_id").alias("original_payload_id"), F.count(F.lit(1)).alias("_n")
+    )
     repeated = (
-        payloads.groupBy("source", "_digest", "_len")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        variants.groupBy(*digest)
+        .agg(
+            F.count(F.lit(1)).alias("_variants"),
+            F.min("original_payload_id").alias("original_payload_id"),
+            F.sum("_n").alias("_n"),
+        )
         .filter(F.col("_n") > 1)
-        .select("source", "_digest", "_len")
-    )
-    candidates = payloads.join(repeated, ["source", "_digest", "_len"], "left_semi")
-    originals = candidates.groupBy("source", "_digest", "_len", "payload").agg(
-        F.min("payload_id").alias("original_payload_id")
-    )
-    matched = candidates.join(originals, ["source", "_digest", "_len", "payload"])
-    return matched.filter(F.col("payload_id") > F.col("original_payload_id")).select(
-        "source", "payload_id", "original_payload_id"
+        .checkpoint(eager=True)
     )
+    keys = payloads.select("source", "payload_id", *digest[1:])
+    single = repeated.filter(F.col("_variants") == 1).select(*digest, "original_payload_id")
+    matched = keys.join(single, digest).select("source", "payload_id", "original_payload_id")
+    shared = repeated.filter(F.col("_variants") > 1).select(*digest)
+    if not shared.isEmpty():
+        colliding = payloads.join(shared, digest, "left_semi")
+        originals = colliding.groupBy(*digest, "payload").agg(F.min("payload_id").alias("original_payload_id"))
+        by_bytes = colliding.join(originals, [*digest, "payload"])
+        matched = matched.unionByName(by_bytes.select("source", "payload_id", "original_payload_id"))
+    return matched.filter(F.col("payload_id") > F.col("original_payload_id"))
 
 
 def retry_failed_requests(
@@ -246,6 +262,17 @@ def grid_request_archive(grid_pages: DataFrame) -> DataFrame:
     )
 
 
+def _first_rows(prices: DataFrame, grid: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+    """Earliest-arriving row per key of parsed archives, as loads into empty tables keep."""
+    return {
+        "prices": ingest.first_prices(shred.expand_price_blocks(prices)).select("time", "price"),
+        "generation": ingest.first_generation(shred.grid_records(grid)),
+        "weather": ingest.first_weather(shred.weather_observations(weather)).select(
+            "station_id", "time", "parameter_name", "parameter_value"
+        ),
+    }
+
+
 def _row_count(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
 
@@ -266,22 +293,40 @@ def rebuild_raw_from_bronze(
     replaces the earlier rebuild with identical tables.  Without ``target``
     the counts come from the plans.
     """
-    rebuilt = {
-        "prices": ingest.first_prices(ingest.price_slots(price_documents)).select("time", "price"),
-        "generation": ingest.first_generation(ingest.generation_records(grid_pages)),
-        "weather": ingest.first_weather(ingest.weather_rows(weather_documents)).select(
-            "station_id", "time", "parameter_name", "parameter_value"
-        ),
-    }
     if target is None:
+        rebuilt = _first_rows(
+            shred.parse_price_documents(price_documents),
+            shred.parse_grid_pages(grid_pages),
+            shred.parse_weather_documents(weather_documents),
+        )
         return reduce(DataFrame.unionByName, [_row_count(name, df) for name, df in rebuilt.items()])
     target = target.rstrip("/")
-    validation = ingest.validate_payloads(price_documents, grid_pages, weather_documents)
-    quarantine = validation.filter(~F.col("usable")).select("source", "payload_id", "request_id", "fetched_at", "reason")
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    keys = {"prices": ("time",), "generation": ingest.GENERATION_KEYS, "weather": ingest.WEATHER_KEYS}
-    for name, df in rebuilt.items():
-        df.sortWithinPartitions(*keys[name]).write.mode("overwrite").parquet(f"{target}/{name}")
+    # Each archive is parsed once and kept while its table and its share of
+    # the quarantine are written; parsing is the expensive step.
+    parsed = {
+        SOURCE_PRICES: (shred.parse_price_documents(price_documents), "doc_id"),
+        SOURCE_GRID: (shred.parse_grid_pages(grid_pages), "page_id"),
+        SOURCE_WEATHER: (shred.parse_weather_documents(weather_documents), "doc_id"),
+    }
+    parsed = {source: (df.persist(StorageLevel.MEMORY_AND_DISK), id_column) for source, (df, id_column) in parsed.items()}
+    try:
+        quarantine = reduce(
+            DataFrame.unionByName,
+            [
+                df.filter(~F.col("usable")).select(
+                    F.lit(source).alias("source"), F.col(id_column).alias("payload_id"), "request_id", "fetched_at", "reason"
+                )
+                for source, (df, id_column) in parsed.items()
+            ],
+        )
+        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+        rebuilt = _first_rows(parsed[SOURCE_PRICES][0], parsed[SOURCE_GRID][0], parsed[SOURCE_WEATHER][0])
+        keys = {"prices": ingest.PRICE_KEYS, "generation": ingest.GENERATION_KEYS, "weather": ingest.WEATHER_KEYS}
+        for name, df in rebuilt.items():
+            df.sortWithinPartitions(*keys[name]).write.mode("overwrite").parquet(f"{target}/{name}")
+    finally:
+        for df, _ in parsed.values():
+            df.unpersist()
     return reduce(
         DataFrame.unionByName, [_row_count(name, spark.read.parquet(f"{target}/{name}")) for name in rebuilt]
     )
