@@ -117,6 +117,7 @@ def test_gold_refresh_equals_mart_of_loaded_tables(spark, folder):
     starting = {name: STARTING[name](spark, folder) for name in loads.FEEDS}
     state = os.path.join(root, "state")
     gold.start_refresh(spark, gold.envelopes(*streams), starting, state).awaitTermination()
+    gold.ensure_built(spark, state)
     loaded = {name: BATCH_JOBS[name](spark, folder) for name in loads.FEEDS}
     expected = models.gold_from_raw(loaded["prices"], loaded["generation"], loaded["weather"])
     for model in gold.GOLD_MODELS:

@@ -326,7 +326,7 @@ def retry_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_request_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each grid request's records as one JSON array in page order."""
-    return archive.grid_request_archive(tables.grid_pages(spark, folder))
+    return archive.grid_request_archive(_grid_pages(spark, folder))
 
 
 def archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,6 +431,7 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "weather": tables.weather(spark, folder),
     }
     gold.start_refresh(spark, payloads, starting, root).awaitTermination()
+    gold.ensure_built(spark, root)
     return gold.read_gold(spark, root, "mart_hourly")
 
 

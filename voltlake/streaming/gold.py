@@ -140,8 +140,6 @@ def start_refresh(
     gold_root = f"{root.rstrip('/')}/gold"
     for name, feed in FEEDS.items():
         seed(spark, feed, starting[name], table_roots[name])
-    if not tables.path_exists(spark, f"{_gold_path(gold_root, 'mart_hourly')}/_SUCCESS"):
-        build_all(spark, table_roots, gold_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -149,13 +147,31 @@ def start_refresh(
         touched: list[dt.date] = []
         for name, feed in FEEDS.items():
             touched += load_batch(session, feed, split[name], batch_id, table_roots[name], where[name].quarantine)
-        refresh_dates(session, touched, table_roots, gold_root)
+        # The first batch builds every date (it would touch most of them
+        # anyway); later batches refresh only the dates they touch.
+        if gold_built(session, root):
+            refresh_dates(session, touched, table_roots, gold_root)
+        else:
+            build_all(session, table_roots, gold_root)
 
     writer = payloads.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root.rstrip('/')}/checkpoints/gold")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName("gold_refresh").start()
 
 
+def gold_built(spark: SparkSession, root: str) -> bool:
+    """Whether the gold tables under ``root`` have been built (the mart is written last)."""
+    gold_root = f"{root.rstrip('/')}/gold"
+    return tables.path_exists(spark, f"{_gold_path(gold_root, 'mart_hourly')}/_SUCCESS")
+
+
+def ensure_built(spark: SparkSession, root: str) -> None:
+    """Build gold from the raw tables under ``root`` if no batch has built it yet."""
+    if not gold_built(spark, root):
+        table_roots = {name: StreamLocations.under(root, name).table for name in FEEDS}
+        build_all(spark, table_roots, f"{root.rstrip('/')}/gold")
+
+
 def read_gold(spark: SparkSession, root: str, model: str) -> DataFrame:
     """A gold table as last refreshed, without its partition column."""
     return spark.read.parquet(_gold_path(f"{root.rstrip('/')}/gold", model)).drop(PARTITION)

@@ -161,21 +161,23 @@ def load_batch(
 
     Returns the UTC dates of every row the batch shreds to, new keys or not
     (a handful of dates per batch), so dependent tables can be refreshed.
-    The batch is parsed once and kept for the duration of the call.
+    The batch's rows per key are kept for the duration of the call.
     """
-    parsed = feed.parse(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = feed.parse(shred.spread_payloads(payloads, feed.payload_id))
+    arrivals = feed.explode(parsed).select(*feed.columns, _arrival(feed).alias("_arrival"))
+    first = arrivals.groupBy(*feed.keys).agg(
+        F.min(F.struct(F.col("_arrival"), *[F.col(c) for c in feed.values])).alias("_first"),
+        F.min(utc_date(hour_floor(feed.time))).alias("_date"),
+    )
+    # The batch's rows, one per key, are kept for the merge and the dates;
+    # they are flat and far smaller than the parsed payloads.
+    first = first.select(
+        *feed.keys,
+        *[F.col(f"_first.{c}").alias(c) for c in feed.values],
+        F.col("_first._arrival").alias("_arrival"),
+        "_date",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        arrivals = feed.explode(parsed).select(*feed.columns, _arrival(feed).alias("_arrival"))
-        first = arrivals.groupBy(*feed.keys).agg(
-            F.min(F.struct(F.col("_arrival"), *[F.col(c) for c in feed.values])).alias("_first"),
-            F.min(utc_date(hour_floor(feed.time))).alias("_date"),
-        )
-        first = first.select(
-            *feed.keys,
-            *[F.col(f"_first.{c}").alias(c) for c in feed.values],
-            F.col("_first._arrival").alias("_arrival"),
-            "_date",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
         earlier = _read_batches(spark, table_path).filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
         # Only this batch's keys are looked up; the semi-join keeps the rest of
         # the table out of the aggregation and the shuffle.
@@ -189,11 +191,9 @@ def load_batch(
         added = merged.filter(wins).select(*feed.columns, "_arrival")
         added.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
         quarantine_rows(feed, parsed).write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
-        dates = [r["_date"] for r in first.select("_date").distinct().collect()]
-        first.unpersist()
-        return dates
+        return [r["_date"] for r in first.select("_date").distinct().collect()]
     finally:
-        parsed.unpersist()
+        first.unpersist()
 
 
 # ---------------------------------------------------------------- running
