@@ -104,7 +104,7 @@ def _raw_tables(spark: SparkSession, table_roots: dict[str, str], days: tuple[dt
 
 
 def build_all(spark: SparkSession, table_roots: dict[str, str], gold_root: str) -> None:
-    """Build every gold date from the raw tables (used once, at the first start)."""
+    """Build every gold date from the raw tables (done by the first batch, or at the end when no batch came)."""
     raw = _raw_tables(spark, table_roots)
     _write_gold(models.gold_from_raw(raw["prices"], raw["generation"], raw["weather"]), gold_root)
 
