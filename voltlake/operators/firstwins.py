@@ -38,8 +38,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key is not stored yet (the rows an append would add)."""
-    return first_arrivals.join(stored.select(*keys), list(keys), "left_anti")
+    """Rows whose key is not stored yet (the rows an append would add).
+
+    Stored keys are made distinct first: the aggregate combines copies
+    map-side and leaves the keys partitioned for the anti-join, so a key
+    stored many times does not pile into one join partition.
+    """
+    return first_arrivals.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def stored_once(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
