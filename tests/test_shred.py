@@ -91,3 +91,23 @@ def test_load_and_ingest_weather(spark, folder):
     assert_same_rows(spark_rows(jobs.load_weather(spark, folder)), new)
     full = [(r["station_id"], r["time"], r["parameter_name"], r["parameter_value"]) for r in stored.values()] + new
     assert_same_rows(spark_rows(jobs.ingest_weather(spark, folder)), full)
+
+
+def test_quarantine_summary(spark, folder):
+    from collections import Counter
+
+    payloads, requests = Counter(), {}
+    sources = [
+        ("entso_e", "price_documents", lambda p: brute.price_document(p)[0]),
+        ("fingrid", "grid_pages", lambda p: brute.grid_page(p)[0]),
+        ("fmi", "weather_documents", lambda p: brute.weather_document(p)[0]),
+    ]
+    for source, table, judge in sources:
+        for r in brute.rows(folder, table):
+            reason = judge(r["payload"])
+            if reason:
+                key = (source, reason, r["fetched_at"] // 86_400_000_000)
+                payloads[key] += 1
+                requests.setdefault(key, set()).add(r["request_id"])
+    expected = [(*k, n, len(requests[k])) for k, n in payloads.items()]
+    assert_same_rows(spark_rows(jobs.quarantine_summary(spark, folder)), expected)

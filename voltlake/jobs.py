@@ -140,6 +140,12 @@ def parsed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.parsed_row_counts(tables.fetch_requests(spark, folder), _validation(spark, folder))
 
 
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable payloads per source, reason and fetch date."""
+    use_utc(spark)
+    return ingest.quarantine_summary(_validation(spark, folder))
+
 def check_load_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Key and length constraints of each feed's shredded rows, checked before a load."""
     use_utc(spark)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.timecols import hour_floor
+from voltlake.functions.timecols import hour_floor, utc_date
 from voltlake.operators import firstwins, shred
 from voltlake.vocabulary import MAX_PARAMETER_NAME_LENGTH, SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
@@ -192,3 +192,17 @@ def batch_hours(price_documents: DataFrame, grid_pages: DataFrame, weather_docum
     """UTC hours a batch touches per feed, with the number of rows in each."""
     touched = touched_rows(price_documents, grid_pages, weather_documents)
     return touched.groupBy("source", hour_floor("time").alias("hour")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def quarantine_summary(validation: DataFrame) -> DataFrame:
+    """Unusable payloads per source, reason and UTC fetch date.
+
+    A sudden rise for one reason usually means a provider changed its
+    format.  Columns: ``source``, ``reason``, ``fetch_date``, ``payloads``,
+    ``requests`` (distinct requests affected).
+    """
+    unusable = validation.filter(~F.col("usable"))
+    return unusable.groupBy("source", "reason", utc_date("fetched_at").alias("fetch_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("payloads"),
+        F.count_distinct("request_id").cast("bigint").alias("requests"),
+    )
