@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.timecols import hour_floor, utc_date
-from voltlake.plans import models
+from voltlake.plans import models, publish
 from voltlake.sources import tables
 from voltlake.streaming.loads import FEEDS, StreamLocations, current, load_batch, seed
 
@@ -77,15 +77,49 @@ def _gold_path(root: str, model: str) -> str:
     return f"{root.rstrip('/')}/{model}"
 
 
-def _write_gold(built: dict[str, DataFrame], gold_root: str) -> None:
-    for model, hour_column in GOLD_MODELS.items():
-        rows = built[model].withColumn(PARTITION, utc_date(hour_column))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(_gold_path(gold_root, model))
-        )
+FACTS = ("fact_price", "fact_generation", "fact_weather")
+
+
+def _overwrite_dates(rows: DataFrame, path: str, only_present: bool) -> None:
+    """Write ``rows`` partitioned by date, one file per date.
+
+    With ``only_present`` only the date partitions present in ``rows`` are
+    replaced (dynamic overwrite); otherwise the whole table is replaced,
+    which is cheaper when every date is rebuilt anyway.  Gold holds a few
+    dozen rows per date and table, so each date is written by one task.
+    """
+    (
+        rows.repartition(PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if only_present else "static")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+
+
+def _write_gold(built: dict[str, DataFrame], gold_root: str, dates: list[dt.date] | None = None) -> None:
+    """Overwrite the facts' date partitions, then rebuild the mart from the facts just written.
+
+    Reading the written facts back (only the touched dates, by partition
+    pruning) keeps the raw tables from being combined a second time for the
+    mart and cuts the lineage before the mart stage.
+    """
+    for model in FACTS:
+        rows = built[model].withColumn(PARTITION, utc_date(GOLD_MODELS[model]))
+        _overwrite_dates(rows, _gold_path(gold_root, model), dates is not None)
+    facts = {}
+    for model in FACTS:
+        written = built[model].sparkSession.read.parquet(_gold_path(gold_root, model))
+        if dates is not None:
+            written = written.filter(F.col(PARTITION).isin(sorted(set(dates))))
+        facts[model] = written.drop(PARTITION)
+    mart = models.mart_hourly(
+        facts["fact_price"],
+        publish.pivot_fact_generation(facts["fact_generation"]),
+        models.weather_across_stations(facts["fact_weather"]),
+    )
+    rows = mart.withColumn(PARTITION, utc_date(GOLD_MODELS["mart_hourly"]))
+    _overwrite_dates(rows, _gold_path(gold_root, "mart_hourly"), dates is not None)
 
 
 def _raw_tables(spark: SparkSession, table_roots: dict[str, str], days: tuple[dt.date, dt.date] | None = None) -> dict[str, DataFrame]:
@@ -120,7 +154,7 @@ def refresh_dates(spark: SparkSession, dates: list[dt.date], table_roots: dict[s
         name: df.filter(utc_date(hour_floor(RAW_TIME[name])).isin(sorted(set(dates))))
         for name, df in raw.items()
     }
-    _write_gold(models.gold_from_raw(kept["prices"], kept["generation"], kept["weather"]), gold_root)
+    _write_gold(models.gold_from_raw(kept["prices"], kept["generation"], kept["weather"]), gold_root, dates)
 
 
 def start_refresh(
