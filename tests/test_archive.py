@@ -234,3 +234,21 @@ def test_rebuild_raw_from_bronze(spark, folder, scratch_dir):
         spark_rows(spark.read.parquet(f"{target}/weather")),
         [(st, t, n, v) for (st, t, n), v in weather.items()],
     )
+
+
+def test_archive_path_ignores_session_zone(spark):
+    # A made-up weather document fetched just after 06:15:03 UTC.
+    fetched = dt.datetime(2024, 1, 2, 6, 15, 3, 987000, tzinfo=dt.timezone.utc)
+    docs = spark.createDataFrame([(7, 70, 100971, fetched, b"<x/>")],
+                                 "doc_id bigint, request_id bigint, station_id bigint, fetched_at timestamp, payload binary")
+    empty_prices = spark.createDataFrame([], "doc_id bigint, request_id bigint, fetched_at timestamp, payload binary")
+    empty_pages = spark.createDataFrame([], "page_id bigint, request_id bigint, dataset_id int, fetched_at timestamp, payload binary")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = archive.bronze_rows(empty_prices, empty_pages, docs).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["archive_path"] == "fmi/2024/01/02/fmi_20240102T061503Z.xml"
+    assert row["fetch_date"] == dt.date(2024, 1, 2)
+    assert (row["entity_id"], row["payload_bytes"]) == (100971, 4)
