@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -54,3 +55,19 @@ def state_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-state-"))
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that no earlier run has used, under the shared folder."""
+    return f"{state_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a fresh shared folder and read it back.
+
+    Later steps then start from files that outlive any executor, and nothing
+    before the write is computed twice.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
