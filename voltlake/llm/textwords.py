@@ -100,7 +100,7 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[n
     return at, value[at]
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary array, and where each text starts; a null text is empty."""
     wide = pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
@@ -135,7 +135,7 @@ def each_slice(texts: pa.Array, is_word: np.ndarray, fold: bool = False) -> Iter
     values = mix(np.arange(1, 257, dtype=np.uint64) * _BYTE_STEP)
     if fold:
         values = values[fold_table()]
-    data, at = _buffers(texts)
+    data, at = text_buffers(texts)
     row = 0
     while row < len(texts):
         upto = int(np.searchsorted(at, at[row] + SLICE_BYTES, "right")) - 1
