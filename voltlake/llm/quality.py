@@ -25,6 +25,9 @@ from voltlake.sources.tables import read_table
 SAMPLE_SIZE = 8000
 """Annotated documents the scorer is trained on."""
 
+MOST_BADNESS = 0.3
+"""Documents at least this likely to be bad are rejected."""
+
 BUCKET_BITS = 22
 BEGINNINGS = (3, 4, 5, 6, 8)
 ENDINGS = (1, 2, 3)
@@ -59,7 +62,7 @@ def posteriors(ballots: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.nd
     weight = np.full(ballots.shape[1], 5.0)
     weight[0] = max(5.0, 0.2 * len(ballots))
     expected = np.full((2, ballots.shape[1]), 0.1)
-    expected[:, 0] = 0.05, 0.95
+    expected[:, 0] = 0.01, 0.99
     for _ in range(rounds):
         share = np.stack([1 - chance, chance])
         rates = (share @ said + weight * expected) / (share @ voted + weight)
@@ -181,7 +184,7 @@ def badness(spark: SparkSession, text: Column, scorer: Scorer | None) -> Column:
     return F.when(text.isNull(), F.lit(0.0)).otherwise(score(text.cast("binary")))
 
 
-def drop_bad(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
+def drop_bad(docs: DataFrame, labels: DataFrame, most: float = MOST_BADNESS) -> DataFrame:
     """The documents whose badness is below ``most``, with their columns unchanged."""
     scorer = fit(docs, labels)
     scored = docs.select(F.struct("*").alias("row"), badness(docs.sparkSession, F.col("text"), scorer).alias("bad"))
@@ -193,4 +196,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scorer = fit(docs, read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", (1 - badness(spark, F.col("text"), scorer)).alias("quality"))
-    return scored.select("doc_id", "quality", (F.col("quality") > 0.5).alias("kept"))
+    return scored.select("doc_id", "quality", (F.col("quality") > 1 - MOST_BADNESS).alias("kept"))
