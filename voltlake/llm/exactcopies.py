@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.llm.choice import choose_rows
 from voltlake.session import new_folder, written
 from voltlake.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
     """Add a batch to the index and say for every row of it whether it stays.
 
     Returns the id, ``keep_id`` (id of the row that stays), ``group_size`` (equal
-    texts in this batch), ``kept`` and ``digest``.  A text that an earlier batch
+    texts in this batch), ``kept``, ``digest``, and ``text_key``, a hash of the exact text.  A text that an earlier batch
     brought keeps that batch's row.  Within a batch the largest id stays; a null
     id loses to any other.  If rows repeat an id and its text, exactly one of
     them is kept.  Other columns are ignored.
@@ -47,7 +48,10 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
     spark, batch = docs.sparkSession, uuid.uuid4().hex
     rows = written(
         docs.select(
-            F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("digest"), F.monotonically_increasing_id().alias("row")
+            F.col(id_column).alias("id"),
+            F.xxhash64(text_column).alias("text_key"),
+            text_digest(F.col(text_column)).alias("digest"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "digests",
     )
@@ -63,9 +67,17 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
         "group_size",
         ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
         "digest",
+        "text_key",
     )
 
 
+def drop_copies(docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of a batch that stay, with their columns unchanged."""
+    judged = deduplicate(docs, index, id_column, text_column)
+    by_text = judged.groupBy("digest", F.col(id_column).alias("id"), "text_key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
+    return choose_rows(docs, by_text.filter("kept"), id_column, text_column)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which document with the same text stays."""
     docs = read_table(spark, folder, "documents")

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.llm.choice import choose_rows
 from voltlake.llm.components import components
 from voltlake.session import written
 from voltlake.sources.tables import read_table
@@ -134,6 +135,14 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The row with the smallest id of each group, with its columns unchanged; a null id comes last."""
+    found = near_copies(docs, id_column, text_column, shingle, max_bits)
+    by_text = found.groupBy("component", F.col(id_column).alias("id"), "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    first = by_text.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key", "copies")).alias("first"))
+    return choose_rows(docs, first.select("first.id", "first.text_key", "first.copies"), id_column, text_column)
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_copies(read_table(spark, folder, "documents"))
