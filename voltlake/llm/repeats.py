@@ -122,10 +122,12 @@ def _seen_twice(step: int, kind: type):
         sent = [np.frombuffer(x, kind) for x in requests["hashes"].to_pylist()]
         everything = np.sort(np.concatenate(sent))
         shared = np.unique(everything[1:][everything[1:] == everything[:-1]])
+        shared = np.append(shared, everything[:1])  # never empty; the extra last entry is not searched
         hits = []
         for keys, asked in zip(sent, requests["asked"].to_pylist()):
             wanted = keys[np.unpackbits(np.frombuffer(asked, np.uint8), count=len(keys)).astype(bool)]
-            hits.append(np.packbits(np.isin(wanted, shared)).tobytes())
+            place = np.searchsorted(shared[:-1], wanted)
+            hits.append(np.packbits((place < len(shared) - 1) & (shared[place] == wanted)).tobytes())
         return pa.table(
             {
                 "chunk": requests["chunk"],
