@@ -187,6 +187,11 @@ def test_archive_payloads_plan(spark, folder):
     assert_same_rows(spark_rows(jobs.archive_payloads(spark, folder)), _expected_bronze(folder))
 
 
+def test_each_folder_has_its_own_archive(spark, sf001, sf01):
+    for folder in (sf001, sf01, sf001):
+        assert_same_rows(spark_rows(jobs.archive_payloads(spark, folder)), _expected_bronze(folder))
+
+
 def test_archive_payloads_written_once(spark, sf001, scratch_dir):
     target = os.path.join(scratch_dir, "bronze-once")
     docs = (tables.price_documents(spark, sf001), tables.grid_pages(spark, sf001), tables.weather_documents(spark, sf001))

@@ -75,10 +75,10 @@ def test_fetch_and_archive(spark, scratch_dir):
     assert pages.count() == 6 and pages.select("page_id").distinct().count() == 6
     docs = spark.read.parquet(os.path.join(scratch_dir, "fetched", "price_documents"))
     weather_docs = spark.read.parquet(os.path.join(scratch_dir, "fetched", "weather_documents"))
-    # Every received response is archived, error bodies included; failed calls are not.
-    assert docs.count() == 2 and weather_docs.count() == 1
+    # Successful responses are archived; error bodies and failed calls are sent again.
+    assert docs.count() == 1 and weather_docs.count() == 1
     retry = archive.retry_failed_requests(requests, docs, pages, weather_docs).collect()
-    assert sorted(r["request_id"] for r in retry) == [6]
+    assert sorted(r["request_id"] for r in retry) == [2, 6]
 
 
 def test_ingest_feed_loads_once(spark, scratch_dir):

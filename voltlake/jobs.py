@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import shred
-from voltlake.plans import analytics, archive, forecast, ingest, models, publish, revisions
-from voltlake.session import shared_folder, state_root, use_utc
+from voltlake.plans import analytics, archive, feeds, forecast, ingest, models, publish, revisions
+from voltlake.session import new_folder, state_root, use_utc
 from voltlake.sources import fetch, tables
 from voltlake.streaming import gold, loads
+from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
 
 def _gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -162,38 +163,35 @@ def batch_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The price table after loading every archived price document."""
-    use_utc(spark)
-    return ingest.ingest_prices(_price_documents(spark, folder), tables.prices(spark, folder))
+    return tables.prices(spark, folder).unionByName(load_prices(spark, folder))
 
 
 def load_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The price rows a load of the archive appends."""
     use_utc(spark)
-    return ingest.load_prices(_price_documents(spark, folder), tables.prices(spark, folder))
+    return feeds.load_archive(SOURCE_PRICES, _price_documents(spark, folder), tables.prices(spark, folder))
 
 
 def ingest_generation(spark: SparkSession, folder: str) -> DataFrame:
     """The generation table after loading every archived grid page."""
-    use_utc(spark)
-    return ingest.ingest_generation(_grid_pages(spark, folder), tables.generation(spark, folder))
+    return tables.generation(spark, folder).unionByName(load_generation(spark, folder))
 
 
 def load_generation(spark: SparkSession, folder: str) -> DataFrame:
     """The generation rows a load of the archive appends."""
     use_utc(spark)
-    return ingest.load_generation(_grid_pages(spark, folder), tables.generation(spark, folder))
+    return feeds.load_archive(SOURCE_GRID, _grid_pages(spark, folder), tables.generation(spark, folder))
 
 
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather table after loading every archived weather document."""
-    use_utc(spark)
-    return ingest.ingest_weather(_weather_documents(spark, folder), tables.weather(spark, folder))
+    return tables.weather(spark, folder).unionByName(load_weather(spark, folder))
 
 
 def load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather rows a load of the archive appends."""
     use_utc(spark)
-    return ingest.load_weather(_weather_documents(spark, folder), tables.weather(spark, folder))
+    return feeds.load_archive(SOURCE_WEATHER, _weather_documents(spark, folder), tables.weather(spark, folder))
 
 
 # ---------------------------------------------------------------- analytics
@@ -277,17 +275,16 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver views, rebuild facts and mart, report row counts.
 
-    Tables are written under ``<shared folder>/gold`` when the session names
-    a shared checkpoint folder; otherwise the counts come from the plans.
+    Each run writes its tables to a fresh ``gold-...`` folder under the shared
+    folder, so it never replaces tables that an earlier result still reads.
     """
     use_utc(spark)
-    shared = shared_folder(spark)
     return publish.build_gold(
         spark,
         tables.prices(spark, folder),
         tables.generation(spark, folder),
         tables.weather(spark, folder),
-        f"{shared}/gold" if shared else None,
+        new_folder(spark, "gold"),
     )
 
 
@@ -338,34 +335,32 @@ def grid_request_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive as a bronze table partitioned by source and fetch date.
 
-    The table is written to ``<shared folder>/bronze`` when the session names
-    a shared checkpoint folder; otherwise the rows are returned unwritten.
+    Every table folder has a bronze table of its own under the shared folder,
+    because payload ids are unique only within one.
     """
     use_utc(spark)
-    shared = shared_folder(spark)
     return archive.archive_payloads(
         spark,
         tables.price_documents(spark, folder),
         tables.grid_pages(spark, folder),
         tables.weather_documents(spark, folder),
-        f"{shared}/bronze" if shared else None,
+        f"{state_root(spark)}/bronze/{loads.location_key(folder)}",
     )
 
 
 def rebuild_raw_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Reprocess every archived payload into fresh raw tables.
 
-    Tables are written under ``<shared folder>/rebuild`` when the session
-    names a shared checkpoint folder; otherwise the counts come from the plans.
+    Each run writes its tables to a fresh ``rebuild-...`` folder under the
+    shared folder.
     """
     use_utc(spark)
-    shared = shared_folder(spark)
     return archive.rebuild_raw_from_bronze(
         spark,
         _price_documents(spark, folder),
         _grid_pages(spark, folder),
         _weather_documents(spark, folder),
-        f"{shared}/rebuild" if shared else None,
+        new_folder(spark, "rebuild"),
     )
 
 

@@ -31,12 +31,6 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key holding the values of its latest-arriving row."""
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
-
-
 def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key is not stored yet (the rows an append would add).
 

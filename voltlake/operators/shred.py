@@ -28,32 +28,30 @@ from voltlake.functions.timecols import parse_instant
 from voltlake.vocabulary import MAX_PARAMETER_NAME_LENGTH, PRICE_NAMESPACE, PRICE_RESOLUTIONS
 
 # Parse options: keep going on malformed input so that it can be reported.
-_XML_OPTIONS = {"mode": "PERMISSIVE"}
-_XML_NS_OPTIONS = {"mode": "PERMISSIVE", "ignoreNamespace": "true"}
-_CORRUPT_SCHEMA = "_corrupt_record STRING"
-_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Leaves are read as strings: an empty element ('') must stay distinct from a
 # missing one (NULL), and numbers are validated before they are cast.
 PRICE_XML_SCHEMA = (
-    "_xmlns STRING, "
     "TimeSeries ARRAY<STRUCT<Period: ARRAY<STRUCT<"
     "timeInterval: STRUCT<start: STRING, `end`: STRING>, "
     "resolution: STRING, "
-    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>"
+    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>, "
+    "_corrupt_record STRING"
 )
 WEATHER_XML_SCHEMA = (
     "member ARRAY<STRUCT<BsWfsElement: STRUCT<"
-    "Time: STRING, ParameterName: STRING, ParameterValue: STRING>>>"
+    "Time: STRING, ParameterName: STRING, ParameterValue: STRING>>>, "
+    "_corrupt_record STRING"
 )
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
-PRICES_SOURCE_REASONS = ("not_parseable", "unsupported_resolution", "bad_point", "bad_period")
-GRID_REASONS = ("not_parseable", "bad_record")
-WEATHER_REASONS = ("not_parseable", "bad_value", "bad_time", "long_name")
+# What may stand around the root element: white space, comments and processing instructions.
+_XML_MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*"
+_ROOT_TAG = r"<([A-Za-z_][^\s/>]*)[^>]*>"
 
 
 def is_integer_text(c: Column) -> Column:
@@ -95,15 +93,25 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _well_formed_xml(text: Column, parsed_something: Column) -> Column:
-    """True unless the text is not well-formed XML.
+def _well_formed_xml(text: Column, parsed: Column) -> Column:
+    """Whether the text is one well-formed XML document.
 
-    The typed parse is PERMISSIVE and returns an all-NULL struct for broken
-    input, so only payloads whose parse found nothing are parsed a second
-    time, with a schema that records the corrupt text.
+    The parser records text that it can't read, but stops at the end of the
+    root element, so what follows it is checked here.
     """
-    corrupt = F.from_xml(text, _CORRUPT_SCHEMA, _CORRUPT_OPTIONS).getField("_corrupt_record")
-    return F.when(parsed_something, F.lit(True)).otherwise(corrupt.isNull())
+    close = F.concat(F.lit(r"</\Q"), F.regexp_extract(text, _ROOT_TAG, 1), F.lit(r"\E\s*>"))
+    parts = F.split(text, close)
+    ends_well = (F.size(parts) == 2) & F.get(parts, F.lit(1)).rlike(f"^{_XML_MISC}$")
+    empty_root = (F.size(parts) == 1) & text.rlike(f"/>{_XML_MISC}$")
+    return F.coalesce(parsed.getField("_corrupt_record").isNull() & (ends_well | empty_root), F.lit(False))
+
+
+def _root_in_namespace(text: Column, namespace: str) -> Column:
+    """Whether the root element belongs to a namespace, by default or through its prefix."""
+    prefix = F.regexp_extract(text, r"<(?:([A-Za-z_][^\s/>:]*):)?[A-Za-z_][^\s/>]*[^>]*>", 1)
+    declares = F.when(prefix == "", F.lit("xmlns")).otherwise(F.concat(F.lit("xmlns:"), prefix))
+    pattern = F.concat(F.lit(r"\s"), declares, F.lit(rf"\s*=\s*[\"']\Q{namespace}\E[\"']"))
+    return F.coalesce(F.rlike(F.regexp_extract(text, _ROOT_TAG, 0), pattern), F.lit(False))
 
 
 # ---------------------------------------------------------------- prices
@@ -126,8 +134,8 @@ def parse_price_documents(documents: DataFrame) -> DataFrame:
         _text=text,
     )
     x = F.col("_x")
-    well_formed = _well_formed_xml(F.col("_text"), x.getField("_xmlns").isNotNull() | x.getField("TimeSeries").isNotNull())
-    in_namespace = F.coalesce(x.getField("_xmlns") == F.lit(PRICE_NAMESPACE), F.lit(False))
+    well_formed = _well_formed_xml(F.col("_text"), x)
+    in_namespace = _root_in_namespace(F.col("_text"), PRICE_NAMESPACE)
     raw_periods = F.flatten(
         F.transform(F.coalesce(x.getField("TimeSeries"), F.array()), lambda ts: F.coalesce(ts.getField("Period"), F.array()))
     )
@@ -164,7 +172,9 @@ def parse_price_documents(documents: DataFrame) -> DataFrame:
         p,
         lambda q: F.exists(
             q.getField("points"),
-            lambda pt: ~is_integer_text(pt.getField("position_text")) | ~is_number_text(pt.getField("price_text")),
+            lambda pt: ~is_integer_text(pt.getField("position_text"))
+            | F.trim(pt.getField("position_text")).try_cast("int").isNull()
+            | ~is_number_text(pt.getField("price_text")),
         ),
     )
     bad_period = F.exists(p, lambda q: q.getField("start").isNull() | q.getField("end").isNull())
@@ -192,7 +202,7 @@ def parse_price_documents(documents: DataFrame) -> DataFrame:
                 F.transform(
                     q.getField("points"),
                     lambda pt: F.struct(
-                        F.trim(pt.getField("position_text")).cast("int").alias("position"),
+                        F.trim(pt.getField("position_text")).try_cast("int").alias("position"),
                         F.trim(pt.getField("price_text")).cast("double").alias("price"),
                     ),
                 ).alias("points"),
@@ -335,7 +345,9 @@ def parse_grid_pages(pages: DataFrame) -> DataFrame:
     ISO-8601 instants and a ``value`` key holding a number or null; extra
     keys are ignored and the record's own dataset id is never used.
     """
-    doc = F.try_parse_json(F.col("payload").cast("string"))
+    # The parser ignores what follows a value, so the text is parsed as part of a larger one.
+    whole = F.try_parse_json(F.concat(F.lit('[{"page":'), F.col("payload").cast("string"), F.lit("}]")))
+    doc = F.try_variant_get(whole, "$[0].page", "variant")
     parsed = evaluate_once(pages, ["page_id", "request_id", "dataset_id", "page", "fetched_at"], _v=doc)
     v = F.col("_v")
     raw_records = F.coalesce(
@@ -416,11 +428,11 @@ def parse_weather_documents(documents: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         documents,
         ["doc_id", "request_id", "station_id", "fetched_at"],
-        _x=F.from_xml(text, WEATHER_XML_SCHEMA, _XML_NS_OPTIONS),
+        _x=F.from_xml(text, WEATHER_XML_SCHEMA, _XML_OPTIONS),
         _text=text,
     )
     raw_members = F.col("_x").getField("member")
-    well_formed = _well_formed_xml(F.col("_text"), raw_members.isNotNull())
+    well_formed = _well_formed_xml(F.col("_text"), F.col("_x"))
 
     def typed(m: Column) -> Column:
         e = m.getField("BsWfsElement")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltlake import schemas
 from voltlake.operators import firstwins
 from voltlake.plans import ingest
-from voltlake.session import state_root
+from voltlake.session import new_folder, state_root, written
 from voltlake.sources import fetch, tables
 from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
@@ -50,6 +50,41 @@ def _first_arrivals(source: str, payloads: DataFrame) -> DataFrame:
     return ingest.first_weather(ingest.weather_rows(payloads))
 
 
+def _validated(source: str, payloads: DataFrame) -> DataFrame:
+    """Usability and row count of each payload of one source."""
+    spark = payloads.sparkSession
+    archives = {
+        SOURCE_PRICES: spark.createDataFrame([], schemas.PRICE_DOCUMENTS),
+        SOURCE_GRID: spark.createDataFrame([], schemas.GRID_PAGES),
+        SOURCE_WEATHER: spark.createDataFrame([], schemas.WEATHER_DOCUMENTS),
+    }
+    archives[source] = payloads
+    return ingest.validate_payloads(archives[SOURCE_PRICES], archives[SOURCE_GRID], archives[SOURCE_WEATHER])
+
+
+def load_archive(source: str, payloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Load the payloads of one source and return the rows appended.
+
+    A run writes to a fresh folder under the shared folder: the new rows as a
+    part of the raw table, in one write and only if there are any; the
+    payloads it could not use, with their reason, as ``quarantine``; and
+    ``parsed_counts`` per request.  The stored part is never touched, so a run
+    that stopped can be repeated and gives the same rows.
+    """
+    spark, (_, name) = payloads.sparkSession, FEED_TABLES[source]
+    schema, keys = schemas.RAW_TABLES[name]
+    run = new_folder(spark, f"load-{name}")
+    validation = written(_validated(source, payloads), "validation")
+    validation.filter("NOT usable").write.parquet(f"{run}/quarantine")
+    counts = validation.groupBy("request_id").agg(F.count(F.lit(1)).alias("payloads"), F.sum("rows").alias("rows_parsed"))
+    counts.write.parquet(f"{run}/parsed_counts")
+    added = firstwins.new_rows(_first_arrivals(source, payloads), stored, keys).select(*stored.columns).checkpoint(eager=True)
+    if added.isEmpty():
+        return added
+    added.write.parquet(tables.table_path(run, name))
+    return spark.read.schema(added.schema).parquet(tables.table_path(run, name))
+
+
 def ingest_feed(
     spark: SparkSession,
     requests: DataFrame,
@@ -71,11 +106,5 @@ def ingest_feed(
     fetch.fetch_and_archive(requests, source, archive_path, transport, credentials)
     fetched = spark.read.parquet(archive_path).join(mine.select("request_id"), "request_id", "left_semi")
     append_new_keys(spark, _first_arrivals(source, fetched), tables.table_path(raw_folder, raw_name), raw_name)
-    archives = {
-        SOURCE_PRICES: spark.createDataFrame([], schemas.PRICE_DOCUMENTS),
-        SOURCE_GRID: spark.createDataFrame([], schemas.GRID_PAGES),
-        SOURCE_WEATHER: spark.createDataFrame([], schemas.WEATHER_DOCUMENTS),
-    }
-    archives[source] = fetched
-    validation = ingest.validate_payloads(archives[SOURCE_PRICES], archives[SOURCE_GRID], archives[SOURCE_WEATHER])
+    validation = _validated(source, fetched)
     return ingest.parsed_row_counts(mine, validation)

@@ -15,9 +15,3 @@ from importlib import resources
 def statement(name: str) -> str:
     """The reference SQL of job ``name``."""
     return resources.files("voltlake.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
-    folder = resources.files("voltlake.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

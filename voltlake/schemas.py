@@ -65,11 +65,6 @@ WEATHER_DOCUMENTS = flat_schema(
     "doc_id BIGINT, request_id BIGINT, station_id BIGINT, fetched_at TIMESTAMP, payload BINARY"
 )
 
-QUARANTINE = flat_schema(
-    "source STRING, payload_id BIGINT, request_id BIGINT, fetched_at TIMESTAMP, "
-    "reason STRING, quarantined_at TIMESTAMP"
-)
-
 # Stored table name -> (schema, key columns).
 RAW_TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "prices": (PRICES, ("time",)),

@@ -19,21 +19,6 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and scratch tables.
-
-    Jobs that cut lineage or keep streaming progress write under this
-    folder, which must be reachable from every executor.  It is read from
-    ``spark.checkpoint.dir``; the library never invents a local one.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
 def shared_folder(spark: SparkSession) -> str | None:
     """The shared checkpoint folder when the session names one, else None."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

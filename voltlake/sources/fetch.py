@@ -175,23 +175,27 @@ def fetch_responses(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
                 for r in _responses(row, transport, credentials, pause_s):
-                    out.append({"request_id": row.request_id, "source": row.source, "entity_id": row.entity_id,
-                                "fetched_at": r.get("fetched_at"), **r})
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")])
+                    outcome = {"request_id": row.request_id, "source": row.source, "entity_id": row.entity_id,
+                               "fetched_at": r.get("fetched_at"), **r}
+                    yield pd.DataFrame([outcome], columns=[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")])
 
     return spread.mapInPandas(run, OUTCOME_SCHEMA)
 
 
 def archive_rows(outcomes: DataFrame, source: str) -> DataFrame:
-    """Archive rows of the received responses of one source, ids derived from what identifies them.
+    """Archive rows of the successful responses of one source, ids derived from what identifies them.
+
+    The body of a failed response is an error text, not data; it stays in the
+    outcomes only, and its request can be sent again.
 
     A payload id hashes source, request, page and fetch time, so a response
     keeps its id however often the job's tasks are retried after the fetch.
     """
-    received = outcomes.filter((F.col("source") == F.lit(source)) & F.col("payload").isNotNull())
+    received = outcomes.filter(
+        (F.col("source") == F.lit(source)) & F.col("payload").isNotNull() & F.col("http_status").between(200, 299)
+    )
     payload_id = F.abs(F.xxhash64(F.col("source"), F.col("request_id"), F.coalesce(F.col("page"), F.lit(0)), F.col("fetched_at")))
     if source == SOURCE_PRICES:
         return received.select(payload_id.alias("doc_id"), "request_id", "fetched_at", "payload")
