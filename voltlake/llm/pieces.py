@@ -18,6 +18,7 @@ import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,14 @@ class Vocabulary:
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ids, self.ranks, self.byte_ids, self.texts)
 
-    def __post_init__(self) -> None:
-        self.merges = _Merges(self.ranks)
-        self.by_rank = np.array([self.ids[p] for p in self.ranks], np.int32)
+    @cached_property
+    def merges(self) -> _Merges:
+        """Built on first use, so that only workers hold its tables."""
+        return _Merges(self.ranks)
+
+    @cached_property
+    def by_rank(self) -> np.ndarray:
+        return np.array([self.ids[p] for p in self.ranks], np.int32)
 
     def segment(self, word: str, key: int = 0, dropout: float = 0.0) -> list[str]:
         """The pieces of one word, in which spaces are written as ``SPACE``; the agenda is a heap."""
