@@ -45,6 +45,9 @@ LONG_WORD = 40
 
 WORDS_AT_ONCE = 20_000
 
+TEXT_AT_ONCE = 1 << 20
+"""Characters of text that are split into words at the same time, unless a single text has more."""
+
 
 @dataclass
 class Vocabulary:
@@ -122,6 +125,15 @@ class Vocabulary:
 
     def encode(self, texts: list[str], seed: int = 0, dropout: float = 0.0, variants: int = VARIANTS) -> list[np.ndarray]:
         """Piece ids of each text; a text's variant follows from the seed and the text."""
+        ids, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= TEXT_AT_ONCE or end == len(texts):
+                ids += self._encode_some(texts[start:end], seed, dropout, variants)
+                start, size = end, 0
+        return ids
+
+    def _encode_some(self, texts: list[str], seed: int, dropout: float, variants: int) -> list[np.ndarray]:
         split = defaultdict(list)
         for place, text in enumerate(texts):
             variant = xxhash.xxh64_intdigest(text, seed) % variants if dropout else 0
