@@ -78,22 +78,27 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     The conversation is named by its first message, and ``position`` counts the
     replies from there; order by position and id to read it.  Each round doubles
     the distance that links span, so their number grows with the logarithm of
-    the longest exchange.
+    the longest exchange, and a link that reached a first message takes no
+    further part.
     """
     linked = written(link_replies(messages, id_column, text_column), "replies")
-    open_links = written(linked.filter("parent_id IS NOT NULL").groupBy("id").agg(F.min("parent_id").alias("top"), F.lit(1).alias("steps")), "links")
-    while True:
-        further = open_links.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"))
+    going = written(linked.filter("parent_id IS NOT NULL").groupBy("id").agg(F.min("parent_id").alias("top"), F.lit(1).alias("steps")), "links")
+    ended = going.limit(0)
+    while not going.isEmpty():
+        known = ended.withColumn("at_top", F.lit(True)).unionByName(going.withColumn("at_top", F.lit(False)))
+        further = known.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"), "at_top")
         longer = written(
-            open_links.join(further, "top", "left").select(
-                "id", F.coalesce("next", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), "next"
+            going.join(further, "top", "left").select(
+                "id",
+                F.coalesce("next", "top").alias("top"),
+                (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+                F.coalesce("at_top", F.lit(True)).alias("at_top"),
             ),
             "links",
         )
-        open_links = longer.drop("next")
-        if longer.filter("next IS NOT NULL").isEmpty():
-            break
-    return linked.join(open_links, "id", "left").select(
+        ended = ended.unionByName(longer.filter("at_top").drop("at_top"))
+        going = longer.filter("NOT at_top").drop("at_top")
+    return linked.join(ended, "id", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("top", "id").alias("conversation_id"),
         F.coalesce("steps", F.lit(0)).cast("int").alias("position"),
