@@ -10,6 +10,7 @@ all documents.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -116,6 +117,18 @@ class Scorer:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def of_buckets(cls, buckets: np.ndarray, weights: np.ndarray, bias: float) -> Scorer:
+        """A scorer whose other features weigh nothing."""
+        every = np.zeros(1 << BUCKET_BITS, np.float32)
+        every[buckets] = weights
+        return cls(every, bias)
+
+    def __reduce__(self) -> tuple:
+        """Few features are chosen, so only those are sent to workers."""
+        buckets = np.flatnonzero(self.weights)
+        return Scorer.of_buckets, (buckets, self.weights[buckets], self.bias)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is bad."""
         odds = []
@@ -157,8 +170,21 @@ def train(texts: list[bytes], bad: np.ndarray, epochs: int = 20, seed: int = 11)
     return Scorer(np.maximum(weights, 0).astype(np.float32), bias)
 
 
+def _train_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the scorer of all annotated texts, or none without any text."""
+    received = [b for b in batches if b.num_rows]
+    if not received:
+        return
+    sample = pa.Table.from_batches(received).sort_by("text")
+    texts, annotations = sample["text"].to_pylist(), sample["annotation"].to_pylist()
+    del received, sample
+    ballots = np.array([votes(t.decode("utf-8", "replace"), a) for t, a in zip(texts, annotations)])
+    scorer = train(texts, posteriors(ballots)[0])
+    yield pa.RecordBatch.from_pylist([{"scorer": pickle.dumps(scorer)}], pa.schema({"scorer": pa.binary()}))
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> Scorer | None:
-    """Train on a bounded sample of the annotated documents; None without any.
+    """Train on a bounded sample of the annotated documents, in one task; None without any.
 
     ``labels`` has ``doc_id``, ``quality`` (1 good) and ``toxic`` (1 toxic); a null
     says nothing.  An id annotated more than once is bad if any annotation says so.
@@ -167,12 +193,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> S
     annotated = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(says_bad).alias("annotation")).filter("annotation IS NOT NULL")
     chosen = bounded_sample(annotated, F.col("doc_id"), F.col("annotation"), sample_size)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "annotation").limit(2 * sample_size).toArrow().sort_by("text")
-    if not len(sample):
-        return None
-    texts = sample["text"].to_pylist()
-    ballots = np.array([votes(t.decode("utf-8", "replace"), a) for t, a in zip(texts, sample["annotation"].to_pylist())])
-    return train(texts, posteriors(ballots)[0])
+    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "annotation").limit(2 * sample_size).coalesce(1)
+    trained = sample.mapInArrow(_train_once, "scorer binary").first()
+    return pickle.loads(trained.scorer) if trained else None
 
 
 def badness(spark: SparkSession, text: Column, scorer: Scorer | None) -> Column:
