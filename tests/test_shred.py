@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same_rows, spark_rows
-from voltlake import jobs
+from voltlake import jobs, schemas
+from voltlake.operators import firstwins
+from voltlake.plans import ingest
+from voltlake.sources import tables
 
 FOLDERS = ["sf01", "odd"]
 
@@ -111,3 +117,71 @@ def test_quarantine_summary(spark, folder):
                 requests.setdefault(key, set()).add(r["request_id"])
     expected = [(*k, n, len(requests[k])) for k, n in payloads.items()]
     assert_same_rows(spark_rows(jobs.quarantine_summary(spark, folder)), expected)
+
+
+def test_parsed_row_counts(spark, folder):
+    payloads, parsed = Counter(), Counter()
+    for source, request, _, members in brute_payloads(folder):
+        payloads[source, request] += 1
+        parsed[source, request] += len(members)
+    requests = [(r["request_id"], r["source"]) for r in brute.rows(folder, "fetch_requests")]
+    expected = [(i, source, payloads[source, i], parsed[source, i]) for i, source in requests]
+    assert_same_rows(spark_rows(jobs.parsed_row_counts(spark, folder)), expected)
+
+
+def test_batch_hours(spark, folder):
+    hour = 3_600_000_000
+    touched = Counter((source, t // hour * hour) for source, _, _, times in brute_payloads(folder) for t in times)
+    assert_same_rows(spark_rows(jobs.batch_hours(spark, folder)), [(*k, n) for k, n in touched.items()])
+
+
+def brute_payloads(folder):
+    """(source, request id, payload id, times of the rows) of every payload."""
+    for d in brute.rows(folder, "price_documents"):
+        reason, periods = brute.price_document(d["payload"])
+        yield "entso_e", d["request_id"], d["doc_id"], [] if reason else [t for p in periods for _, t, _ in brute.expand(p)]
+    for p in brute.rows(folder, "grid_pages"):
+        reason, _, records = brute.grid_page(p["payload"])
+        yield "fingrid", p["request_id"], p["page_id"], [] if reason else [r[0] for r in records]
+    for d in brute.rows(folder, "weather_documents"):
+        reason, members = brute.weather_document(d["payload"])
+        yield "fmi", d["request_id"], d["doc_id"], [] if reason else [m[1] for m in members]
+
+
+def test_check_load_constraints(spark, folder):
+    prices, records = brute.price_slots(folder), brute.grid_records(folder)
+    no_dataset = sum(r[4] is None for r in records)
+    members = [
+        (d["station_id"], name)
+        for d in brute.rows(folder, "weather_documents")
+        for _, _, name, _ in brute.weather_document(d["payload"], ignore_name_length=True)[1]
+    ]
+    no_station, long = sum(s is None for s, _ in members), sum(len(n) > 50 for _, n in members)
+    expected = [
+        ("entso_e", len(prices), 0, 0, True),
+        ("fingrid", len(records), no_dataset, 0, no_dataset == 0),
+        ("fmi", len(members), no_station, long, no_station == long == 0),
+    ]
+    assert_same_rows(spark_rows(jobs.check_load_constraints(spark, folder)), expected)
+
+
+def test_constraints_find_long_names_and_missing_keys(spark):
+    # Documents made up for the test.
+    member = "<member><BsWfsElement><Time>2024-01-01T00:00:00Z</Time><ParameterName>{}</ParameterName><ParameterValue>1</ParameterValue></BsWfsElement></member>"
+    rows = [
+        (i, i, station, None, f"<FeatureCollection>{member.format('n' * length)}</FeatureCollection>".encode())
+        for i, (station, length) in enumerate([(1, 50), (1, 51), (None, 5)])
+    ]
+    weather = spark.createDataFrame(rows, "doc_id long, request_id long, station_id long, fetched_at timestamp, payload binary")
+    none = lambda schema: spark.createDataFrame([], schema)
+    found = ingest.check_load_constraints(none(schemas.PRICE_DOCUMENTS), none(schemas.GRID_PAGES), weather)
+    assert_same_rows(spark_rows(found), [("entso_e", 0, 0, 0, True), ("fingrid", 0, 0, 0, True), ("fmi", 3, 1, 1, False)])
+
+
+def test_only_the_stored_span_of_a_batch_is_read(spark, sf01):
+    stored = tables.prices(spark, sf01)
+    arrivals = stored.filter("time < '2023-10-26'").withColumn("time", F.expr("time + interval 1 second"))
+    added = firstwins.new_rows(arrivals.unionByName(stored.limit(3)), stored, ["time"], "time")
+    assert added.count() == arrivals.count() > 0
+    plan = added._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(time" in plan and "LessThanOrEqual(time" in plan

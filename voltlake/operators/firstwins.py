@@ -31,27 +31,12 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])
 
 
-def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
     """Rows whose key is not stored yet (the rows an append would add).
 
-    Stored keys are made distinct first: the aggregate combines copies
-    map-side and leaves the keys partitioned for the anti-join, so a key
-    stored many times does not pile into one join partition.
+    Of the stored table only the span of ``time_key`` that the arrivals cover
+    is read.  The arrivals are read twice, so they should be a written table.
     """
-    return first_arrivals.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def stored_once(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored table with at most one row per key.
-
-    Copies of a row (same key, same values) collapse to one; this is an
-    aggregate, so it too combines map-side before shuffling.
-    """
-    return stored.dropDuplicates(list(keys))
-
-
-def after_load(stored: DataFrame, first_arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after appending the new keys: stored rows first, then new ones."""
-    kept = stored_once(stored, keys)
-    added = first_arrivals.join(kept.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(added.select(*kept.columns))
+    span = first_arrivals.agg(F.unix_micros(F.min(time_key)).alias("first"), F.unix_micros(F.max(time_key)).alias("last")).first()
+    covered = stored.filter(F.col(time_key).between(*[F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]))
+    return first_arrivals.join(covered.select(*keys), list(keys), "left_anti")

@@ -163,30 +163,25 @@ def price_weather_correlation(mart: DataFrame, measures: tuple[str, ...] = MART_
     Each pair uses only hours where both measures are present.  A pair with
     fewer than two such hours, or a measure constant over them, has NULL.
     """
-    pairs = list(combinations(measures, 2))
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += [
-            F.regr_count(F.col(y), F.col(x)).alias(f"n{i}"),
-            F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy{i}"),
-            F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(y), F.col(x)).alias(f"syy{i}"),
-        ]
-    sums = mart.agg(*aggs)
-    rows = F.array(
+    values = mart.select(*[F.col(m).cast("double").alias(m) for m in measures])
+    # An hour without any measure changes no sum, and makes every pair appear even for an empty mart.
+    blank = mart.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(m) for m in measures])
+    pairs = F.array(
         *[
-            F.struct(
-                F.lit(x).alias("column_x"),
-                F.lit(y).alias("column_y"),
-                F.col(f"n{i}").alias("pairs"),
-                F.when(
-                    (F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-                    F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")),
-                ).alias("pearson"),
-            )
-            for i, (x, y) in enumerate(pairs)
+            F.struct(F.lit(x).alias("column_x"), F.lit(y).alias("column_y"), F.col(x).alias("x"), F.col(y).alias("y"))
+            for x, y in combinations(measures, 2)
         ]
     )
-    return sums.select(F.inline(rows)).select(
-        "column_x", "column_y", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"), "pearson"
+    sums = values.unionByName(blank).select(F.inline(pairs)).groupBy("column_x", "column_y").agg(
+        F.regr_count("y", "x").alias("pairs"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    defined = (F.col("pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    return sums.select(
+        "column_x",
+        "column_y",
+        F.col("pairs").cast("bigint").alias("pairs"),
+        F.when(defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"),
     )

@@ -27,6 +27,8 @@ FEED_TABLES = {
     SOURCE_WEATHER: ("weather_documents", "weather"),
 }
 
+TIME_KEYS = {"prices": "time", "generation": "start_time", "weather": "time"}
+
 
 def append_new_keys(spark: SparkSession, first_arrivals: DataFrame, table_path: str, name: str) -> int:
     """Append the rows whose key the raw table ``name`` at ``table_path`` lacks; returns how many."""
@@ -34,7 +36,8 @@ def append_new_keys(spark: SparkSession, first_arrivals: DataFrame, table_path:
     state_root(spark)
     tables.create_table_if_absent(spark, table_path, schema)
     stored = tables.read_raw_table(spark, table_path, name)
-    added = firstwins.new_rows(first_arrivals.select(*schema.fieldNames()), stored, keys)
+    arrivals = written(first_arrivals.select(*schema.fieldNames()), "arrivals")
+    added = firstwins.new_rows(arrivals, stored, keys, TIME_KEYS[name])
     # Fixed before writing: evaluated again afterwards, the anti-join would
     # see the rows just appended and count none.
     added = added.checkpoint(eager=True)
@@ -78,7 +81,8 @@ def load_archive(source: str, payloads: DataFrame, stored: DataFrame) -> DataFra
     validation.filter("NOT usable").write.parquet(f"{run}/quarantine")
     counts = validation.groupBy("request_id").agg(F.count(F.lit(1)).alias("payloads"), F.sum("rows").alias("rows_parsed"))
     counts.write.parquet(f"{run}/parsed_counts")
-    added = firstwins.new_rows(_first_arrivals(source, payloads), stored, keys).select(*stored.columns).checkpoint(eager=True)
+    arrivals = written(_first_arrivals(source, payloads).select(*stored.columns), "arrivals")
+    added = firstwins.new_rows(arrivals, stored, keys, TIME_KEYS[name]).select(*stored.columns)
     if added.isEmpty():
         return added
     added.write.parquet(tables.table_path(run, name))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.timecols import utc_date
+from voltlake.session import written
 
 TRAIN_FRACTION = 0.8
 WEATHER_FEATURES = ("wind_gust_ms", "temp_c", "direction_sin", "direction_cos")
@@ -90,8 +91,9 @@ def forecast(examples: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame
 
     Returns ``hour``, ``actual_mw``, ``predicted_mw`` for the held-out hours.
     Predictions are clipped at zero (a wind fleet does not consume power).
+    The examples are written once, since fitting reads them several times.
     """
-    split = split_by_time(examples, fraction)
+    split = written(split_by_time(examples, fraction), "wind-examples")
     train = split.filter(F.col("is_train"))
     test = split.filter(~F.col("is_train"))
     fitted = _model().fit(train)

@@ -61,37 +61,6 @@ def first_weather(rows: DataFrame) -> DataFrame:
     return firstwins.earliest_per_key(rows, WEATHER_KEYS, WEATHER_ORDER, ("parameter_value",))
 
 
-# ---------------------------------------------------------------- loads
-
-
-def ingest_prices(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """The price table after loading the documents: stored rows plus new times."""
-    return firstwins.after_load(stored.select("time", "price"), first_prices(price_slots(documents)), PRICE_KEYS)
-
-
-def load_prices(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """Only the price rows a load appends."""
-    return firstwins.new_rows(first_prices(price_slots(documents)), stored, PRICE_KEYS)
-
-
-def ingest_generation(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    cols = ("dataset_id", "start_time", "end_time", "value")
-    return firstwins.after_load(stored.select(*cols), first_generation(generation_records(pages)), GENERATION_KEYS)
-
-
-def load_generation(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    return firstwins.new_rows(first_generation(generation_records(pages)), stored, GENERATION_KEYS)
-
-
-def ingest_weather(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    cols = ("station_id", "time", "parameter_name", "parameter_value")
-    return firstwins.after_load(stored.select(*cols), first_weather(weather_rows(documents)), WEATHER_KEYS)
-
-
-def load_weather(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    return firstwins.new_rows(first_weather(weather_rows(documents)), stored, WEATHER_KEYS)
-
-
 # ---------------------------------------------------------------- payload checks
 
 
