@@ -31,12 +31,17 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])
 
 
-def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
-    """Rows whose key is not stored yet (the rows an append would add).
+def in_span_of(stored: DataFrame, arrivals: DataFrame, time_key: str) -> DataFrame:
+    """The stored rows within the span of ``time_key`` that the arrivals cover.
 
-    Of the stored table only the span of ``time_key`` that the arrivals cover
-    is read.  The arrivals are read twice, so they should be a written table.
+    The span is found first, so that the scan of the stored table can skip
+    the rest.  The arrivals should be written or kept, not computed twice.
     """
-    span = first_arrivals.agg(F.unix_micros(F.min(time_key)).alias("first"), F.unix_micros(F.max(time_key)).alias("last")).first()
-    covered = stored.filter(F.col(time_key).between(*[F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]))
+    span = arrivals.agg(F.unix_micros(F.min(time_key)), F.unix_micros(F.max(time_key))).first()
+    return stored.filter(F.col(time_key).between(*[F.timestamp_micros(F.lit(t).cast("bigint")) for t in span]))
+
+
+def new_rows(first_arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
+    """Rows whose key is not stored yet (the rows an append would add)."""
+    covered = in_span_of(stored, first_arrivals, time_key)
     return first_arrivals.join(covered.select(*keys), list(keys), "left_anti")

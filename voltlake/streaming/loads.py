@@ -42,6 +42,7 @@ from pyspark.storagelevel import StorageLevel
 from voltlake import schemas
 from voltlake.functions.timecols import hour_floor, utc_date
 from voltlake.operators import shred
+from voltlake.operators.firstwins import in_span_of
 from voltlake.plans import ingest
 from voltlake.sources import tables
 from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
@@ -179,10 +180,10 @@ def load_batch(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         earlier = _read_batches(spark, table_path).filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        # Only this batch's keys are looked up; the semi-join keeps the rest of
-        # the table out of the aggregation and the shuffle.
+        # Only this batch's keys are looked up, within the span of its times; the
+        # semi-join keeps the rest out of the aggregation and the shuffle.
         held = (
-            earlier.join(first.select(*feed.keys), list(feed.keys), "left_semi")
+            in_span_of(earlier, first, feed.time).join(first.select(*feed.keys), list(feed.keys), "left_semi")
             .groupBy(*feed.keys)
             .agg(F.min(F.struct(F.col("_arrival").isNotNull().alias("streamed"), F.col("_arrival"))).alias("_held"))
         )
