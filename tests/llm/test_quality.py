@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from voltlake.llm.quality import badness, drop_bad, fit, posteriors
+from voltlake.llm.quality import MOST_BADNESS, badness, drop_bad, fit, posteriors
 
 
 def test_posteriors_are_as_good_as_with_known_accuracies():
@@ -32,6 +33,17 @@ def test_held_out_documents(spark, data_root):
     assert rate("quality = 0") > 0.9 and rate("toxic = 1") > 0.8
 
 
+def test_long_clean_texts_are_kept(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    scorer = fit(docs, labels.filter(~held))
+    clean = docs.join(labels.filter(held & (F.col("quality") == 1) & (F.col("toxic") == 0)), "doc_id").orderBy("lang", "doc_id").toPandas()
+    joined = ["\n".join(texts[i : i + 40]).encode() for _, texts in clean.groupby("lang").text for i in range(0, len(texts), 40)]
+    assert len(joined) > 20 and np.mean([len(t) for t in joined]) > 50_000
+    assert (scorer.score(pa.array(joined, pa.binary())) < MOST_BADNESS).all()
+
+
 def test_odd_rows(spark):
     # invented documents; the bad ones hold an invented insult
     rows = [(i, f"calm words number {i} here" + " blarg" * (i % 2), "x") for i in range(60)]

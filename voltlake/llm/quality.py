@@ -5,7 +5,8 @@ annotations and a few cheap heuristics.  Expectation-maximisation estimates how
 often each labeller is right on good and on bad documents, without knowing which
 is which, and so how likely every sampled document is bad.  Those posteriors
 train a linear scorer on hashed word beginnings and endings, which then scores
-all documents.
+all documents by how much a word speaks against them on average, so that a long
+text is judged like a short one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SAMPLE_SIZE = 8000
 MOST_BADNESS = 0.3
 """Documents at least this likely to be bad are rejected."""
 
+LEAST_EVIDENCE = 0.01
+"""Average evidence of a word that is too little to tell texts apart."""
+
 BUCKET_BITS = 22
 BEGINNINGS = (3, 4, 5, 6, 8)
 ENDINGS = (1, 2, 3)
@@ -112,40 +116,61 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Scorer:
-    """Logistic regression on which of the chosen features a text has."""
+    """Evidence that each chosen feature gives against a text, and how the average of a text's words becomes a chance.
+
+    A text joined from others has an average between theirs, so it is not rejected if they are all accepted.
+    """
 
     weights: np.ndarray
-    bias: float
+    slope: float = 1.0
+    bias: float = 0.0
 
     @classmethod
-    def of_buckets(cls, buckets: np.ndarray, weights: np.ndarray, bias: float) -> Scorer:
+    def of_buckets(cls, buckets: np.ndarray, weights: np.ndarray, slope: float, bias: float) -> Scorer:
         """A scorer whose other features weigh nothing."""
         every = np.zeros(1 << BUCKET_BITS, np.float32)
         every[buckets] = weights
-        return cls(every, bias)
+        return cls(every, slope, bias)
 
     def __reduce__(self) -> tuple:
         """Few features are chosen, so only those are sent to workers."""
         buckets = np.flatnonzero(self.weights)
-        return Scorer.of_buckets, (buckets, self.weights[buckets], self.bias)
+        return Scorer.of_buckets, (buckets, self.weights[buckets], self.slope, self.bias)
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is bad."""
-        odds = []
-        chosen = self.weights != 0
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Logarithm of the evidence that a word of each text gives on average."""
+        found = [np.empty(0)]
         for words in each_slice(texts, space_separated()):
             text, feature = _edges(words)
-            hit = chosen[feature]
-            pairs = np.unique(text[hit] << BUCKET_BITS | feature[hit])
-            odds.append(np.bincount(pairs >> BUCKET_BITS, self.weights[pairs & (1 << BUCKET_BITS) - 1], len(words.first) - 1))
-        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.empty(0), *odds]) + self.bias, -30, 30)))
+            size = np.diff(words.first)
+            found.append(np.bincount(text, self.weights[feature], len(size)) / np.maximum(size, 1))
+        return np.log(np.concatenate(found) + LEAST_EVIDENCE)
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is bad."""
+        return _chance(self.slope * self.evidence(texts) + self.bias)
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def _calibrated(scorer: Scorer, texts: pa.Array, bad: np.ndarray, ridge: float = 1.0) -> Scorer:
+    """Fit slope and bias by Newton's method; the ridge keeps them finite if the evidence separates all texts."""
+    inputs = np.stack([scorer.evidence(texts), np.ones(len(texts))], axis=1)
+    penalty, found = np.array([ridge, 1e-3]), np.zeros(2)
+    for _ in range(50):
+        chance = _chance(inputs @ found)
+        curve = (inputs * (chance * (1 - chance) + 1e-6)[:, None]).T @ inputs + np.diag(penalty)
+        found += np.clip(np.linalg.solve(curve, inputs.T @ (bad - chance) - penalty * found), -5, 5)
+    return Scorer(scorer.weights, max(0.0, float(found[0])), float(found[1]))
 
 
 def train(texts: list[bytes], bad: np.ndarray, epochs: int = 20, seed: int = 11) -> Scorer:
     """Fit a scorer to the chance that each text is bad.
 
     Only features are used that are found in at least four texts, nearly all of
-    them bad, so a long clean text does not add up many small suspicions.
+    them bad.
     """
     everything = pa.array(texts, pa.binary())
     in_bad, in_all = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
@@ -167,7 +192,7 @@ def train(texts: list[bytes], bad: np.ndarray, epochs: int = 20, seed: int = 11)
             error = 1 / (1 + np.exp(-np.clip(weights[own].sum() + bias, -30, 30))) - bad[i]
             weights[own] -= rate * error / max(1, len(own)) ** 0.5
             bias -= 0.1 * rate * error
-    return Scorer(np.maximum(weights, 0).astype(np.float32), bias)
+    return _calibrated(Scorer(np.maximum(weights, 0).astype(np.float32)), everything, bad)
 
 
 def _train_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
