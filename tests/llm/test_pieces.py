@@ -42,6 +42,19 @@ def test_seeds_vary_and_repeat(vocabulary):
     assert len(set(found)) > 10 and found == [tuple(vocabulary.encode(text, seed, 0.3)[0]) for seed in range(30)]
 
 
+def test_each_occurrence_is_cut_on_its_own(vocabulary):
+    word = " international"
+    (ids,) = vocabulary.encode([(word * 3000)[1:]], 1, 0.1)
+    ends = np.flatnonzero(np.char.endswith([vocabulary.texts[i].decode("utf-8", "replace") for i in ids], "l"))
+    cuts = [tuple(x) for x in np.split(ids, ends + 1)[:-1]]
+    whole = tuple(vocabulary.encode([word[1:]])[0])
+    merges = len(word) - len(whole)
+    assert len(cuts) == 3000 and len(set(cuts)) > 20
+    assert cuts.count(whole) / 3000 > 0.9**merges - 0.04
+    # the same word at the same place of other texts
+    assert len({tuple(vocabulary.encode([f"international {i}"], 1, 0.1)[0][:3]) for i in range(300)}) > 5
+
+
 def test_words_side_by_side_equal_words_one_by_one(vocabulary):
     r = random.Random(2)
     words = [SPACE + "".join(r.choice("theanior") for _ in range(r.randrange(1, 30))) for _ in range(1000)]

@@ -2,12 +2,14 @@
 
 Encoding keeps an agenda of the neighbouring pieces that the vocabulary can
 merge, best score first.  With dropout, each candidate taken from the agenda is
-skipped if a hash keyed by the seed says so.  A text then gets one of several
-segmentations, always the same one for the same seed, and all of them decode to
-the text itself.
+skipped if a hash says so that is keyed by the seed, the text and the place of the
+word in it.  Every occurrence of a word is thus cut on its own, always in the same
+way for the same seed, and all segmentations decode to the text itself.
 
 A piece never reaches over the start of a word, so words are segmented one by
-one and remembered.  Characters outside the vocabulary become byte pieces.
+one.  How a word is cut without a skip is remembered, and serves every occurrence
+in which no candidate is skipped.  Characters outside the vocabulary become byte
+pieces.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ import heapq
 import os
 import re
 import struct
-from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.llm.textwords import mix
 from voltlake.sources.tables import read_table
 
 SPACE = "▁"
-VARIANTS = 2
-"""Segmentations of a word that one seed can give; more of them vary more and are remembered less."""
-
 REMEMBERED_WORDS = 400_000
 """Segmented words that a worker keeps, which bounds its memory."""
 
@@ -49,15 +49,28 @@ TEXT_AT_ONCE = 1 << 20
 """Characters of text that are split into words at the same time, unless a single text has more."""
 
 
+_STEP = 0x9E3779B97F4A7C15
+_STEPS_AHEAD = np.arange(LONG_WORD, dtype=np.uint64)
+
+
+def _skipped(keys: np.ndarray, step: int, limit: int) -> np.ndarray:
+    """Whether the candidate that each word takes at this step is skipped."""
+    return mix(keys + np.uint64((step + 1) * _STEP & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(32) < np.uint64(limit)
+
+
 @dataclass
 class Vocabulary:
-    """Pieces with their ids, and their ranks by score; ``texts`` has the bytes that each id stands for."""
+    """Pieces with their ids, and their ranks by score; ``texts`` has the bytes that each id stands for.
+
+    ``known`` has the ids of remembered words without dropout, and ``merged`` how many merges lead to them.
+    """
 
     ids: dict[str, int]
     ranks: dict[str, int]
     byte_ids: list[int]
     texts: list[bytes]
-    known: dict[int, dict[str, bytes]] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
+    merged: dict[str, int] = field(default_factory=dict)
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ids, self.ranks, self.byte_ids, self.texts)
@@ -77,12 +90,17 @@ class Vocabulary:
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda = [(rank[p], i, i + 1, p) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in rank]
         heapq.heapify(agenda)
+        step, skips = 0, []
         while agenda:
-            best, left, right, piece = heapq.heappop(agenda)
+            _, left, right, piece = heapq.heappop(agenda)
             if after[left] != right or not parts[left] or parts[left] + parts[right] != piece:
                 continue
-            if (key ^ best * 40503 ^ left * 7919) * 2654435761 & 0xFFFFFFFF < limit:
-                continue
+            if limit:
+                if step % LONG_WORD == 0:
+                    skips = _skipped(np.uint64(key) + _STEPS_AHEAD * np.uint64(_STEP), step, limit).tolist()
+                step += 1
+                if skips[(step - 1) % LONG_WORD]:
+                    continue
             parts[left], parts[right] = piece, ""
             after[left] = new = after[right]
             if new < len(parts):
@@ -100,60 +118,88 @@ class Vocabulary:
             ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
         return struct.pack(f"={len(ids)}i", *ids)
 
-    def _learn(self, words: list[str], key: int, dropout: float, known: dict[str, bytes]) -> None:
-        """Segment new words, the ordinary ones all at once."""
+    def _cut(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[list[bytes], list[int]]:
+        """Ids of each word under its own key, and its number of merges; the ordinary words all at once."""
+        ids, merged = [b""] * len(words), [0] * len(words)
+
+        def cut_alone(i: int) -> None:
+            pieces = self.segment(words[i].replace(" ", SPACE), int(keys[i]), dropout)
+            ids[i], merged[i] = self._numbered(pieces), len(words[i]) - len(pieces)
+
         ordinary = []
-        for word in words:
+        for i, word in enumerate(words):
             if word == SPACE:
-                known[word] = struct.pack("=3i", *(self.byte_ids[b] for b in SPACE.encode()))
+                ids[i] = struct.pack("=3i", *(self.byte_ids[b] for b in SPACE.encode()))
             elif len(word) > LONG_WORD:
-                known[word] = self._numbered(self.segment(word.replace(" ", SPACE), key, dropout))
+                cut_alone(i)
             else:
-                ordinary.append(word)
-        ordinary.sort(key=len)
+                ordinary.append(i)
+        ordinary.sort(key=lambda i: len(words[i]))
         for start in range(0, len(ordinary), WORDS_AT_ONCE):
             part = ordinary[start : start + WORDS_AT_ONCE]
-            symbols, size = self.merges.segment([w.replace(" ", SPACE) for w in part], key, int(dropout * (1 << 32)))
+            symbols, size = self.merges.segment([words[i].replace(" ", SPACE) for i in part], keys[part], int(dropout * (1 << 32)))
             ends = np.cumsum(size).tolist()
             plain = np.logical_and.reduceat(symbols < len(self.by_rank), np.cumsum(size) - size).tolist()
-            ids = self.by_rank[np.minimum(symbols, len(self.by_rank) - 1)].tobytes()
-            for word, low, high, simple in zip(part, [0, *ends], ends, plain):
+            found = self.by_rank[np.minimum(symbols, len(self.by_rank) - 1)].tobytes()
+            for i, low, high, simple in zip(part, [0, *ends], ends, plain):
                 if simple:
-                    known[word] = ids[4 * low : 4 * high]
+                    ids[i], merged[i] = found[4 * low : 4 * high], len(words[i]) - (high - low)
                 else:
-                    known[word] = self._numbered(self.segment(word.replace(" ", SPACE), key, dropout))
+                    cut_alone(i)
+        return ids, merged
 
-    def encode(self, texts: list[str], seed: int = 0, dropout: float = 0.0, variants: int = VARIANTS) -> list[np.ndarray]:
-        """Piece ids of each text; a text's variant follows from the seed and the text."""
+    def encode(self, texts: list[str], seed: int = 0, dropout: float = 0.0) -> list[np.ndarray]:
+        """Piece ids of each text."""
         ids, start, size = [], 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text)
             if size >= TEXT_AT_ONCE or end == len(texts):
-                ids += self._encode_some(texts[start:end], seed, dropout, variants)
+                ids += self._encode_some(texts[start:end], seed, dropout)
                 start, size = end, 0
         return ids
 
-    def _encode_some(self, texts: list[str], seed: int, dropout: float, variants: int) -> list[np.ndarray]:
-        split = defaultdict(list)
-        for place, text in enumerate(texts):
-            variant = xxhash.xxh64_intdigest(text, seed) % variants if dropout else 0
-            split[variant].append((place, _WORD.findall(" " + text) if text else []))
-        out = [np.empty(0, np.int32)] * len(texts)
-        for variant, group in split.items():
-            key = xxhash.xxh32_intdigest(f"{seed}:{variant}:{dropout}")
-            if sum(map(len, self.known.values())) > REMEMBERED_WORDS:
-                self.known.clear()
-            known = self.known.setdefault(key, {})
-            self._learn(list({w for _, words in group for w in words} - known.keys()), key, dropout, known)
-            for place, words in group:
-                out[place] = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-        return out
+    def _encode_some(self, texts: list[str], seed: int, dropout: float) -> list[np.ndarray]:
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        words = [w for own in split for w in own]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.merged.clear()
+        new = list(set(words) - self.known.keys())
+        ids, merged = self._cut(new, np.zeros(len(new), np.uint64), 0.0)
+        self.known.update(zip(new, ids))
+        self.merged.update(zip(new, merged))
+        found = list(map(self.known.__getitem__, words))
+        if dropout:
+            keys = np.concatenate([np.empty(0, np.uint64), *(_occurrence_keys(t, len(own), seed) for t, own in zip(texts, split))])
+            merges = np.fromiter(map(self.merged.__getitem__, words), np.int64, len(words))
+            changed = _with_a_skip(keys, merges, int(dropout * (1 << 32)))
+            for i, own in zip(changed.tolist(), self._cut([words[i] for i in changed.tolist()], keys[changed], dropout)[0]):
+                found[i] = own
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [np.frombuffer(b"".join(found[low:high]), np.int32) for low, high in zip(ends, ends[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+def _occurrence_keys(text: str, words: int, seed: int) -> np.ndarray:
+    """A key for each word of a text, from the seed, the text and the word's place."""
+    return mix(np.arange(words, dtype=np.uint64) + np.uint64(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), seed)))
+
+
+def _with_a_skip(keys: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+    """The words that skip one of the merges they would take without dropout."""
+    changed, going = [], np.arange(len(keys))
+    for step in count():
+        going = going[merges[going] > step]
+        if not len(going):
+            return np.concatenate([np.empty(0, np.int64), *changed])
+        skipped = _skipped(keys[going], step, limit)
+        changed.append(going[skipped])
+        going = going[~skipped]
+
+
 class _Merges:
     """Segments many words side by side: each round takes one candidate from every word's agenda.
 
@@ -193,8 +239,9 @@ class _Merges:
         found[(left < 0) | (right < 0) | (left >= self.size) | (right >= self.size)] = _NEVER
         return found
 
-    def segment(self, words: list[str], key: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of all words in a row, and how many each word has."""
+    def segment(self, words: list[str], key: int | np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of all words in a row, and how many each word has; ``key`` is one for all words or one for each."""
+        key = np.zeros(len(words), np.uint64) + np.asarray(key, np.uint64)
         length = np.array([len(w) for w in words])
         width = int(length.max()) + 1  # the last column stays empty, also as the neighbour before the first
         inside = np.arange(width) < length[:, None]
@@ -205,16 +252,18 @@ class _Merges:
         after = np.minimum(np.arange(width) + 1, width - 1) + np.zeros_like(parts)
         before = np.arange(width) - 1 + np.zeros_like(parts)
         done, who = np.empty_like(parts), np.arange(len(words))
-        while len(who):
+        for step in count():
+            if not len(who):
+                break
             left = agenda.argmin(1)
             rows = np.arange(len(who))
             best = agenda[rows, left]
             going = best < _NEVER
             if not going.all():
                 done[who[~going]] = parts[~going]
-                parts, agenda, after, before, who, left, best = (x[going] for x in (parts, agenda, after, before, who, left, best))
+                parts, agenda, after, before, who, key, left, best = (x[going] for x in (parts, agenda, after, before, who, key, left, best))
                 rows = rows[: len(who)]
-            skipped = (key ^ best.astype(np.int64) * 40503 ^ left * 7919) * 2654435761 & 0xFFFFFFFF < limit
+            skipped = _skipped(key, step, limit)
             agenda[rows[skipped], left[skipped]] = _NEVER
             rows, left, best = rows[~skipped], left[~skipped], best[~skipped]
             right, old = after[rows, left], before[rows, left]
