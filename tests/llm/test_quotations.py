@@ -32,6 +32,15 @@ def test_random_trees_are_rebuilt(spark):
     assert rows(spark, [(i, t, "x") for i, t in texts.items()]) == expected
 
 
+def test_equal_openers_start_conversations_of_their_own(spark):
+    messages = [(4 * i + j, t, None) for i in range(300) for j, t in enumerate(["Hello", f"> Hello\nfirst {i}", "> Hello\nsame", "> same\n> > Hello\nend"])]
+    assert {i: x[:3] for i, x in rows(spark, messages).items()} == {
+        4 * i + j: (4 * i, position, parent if parent is None else 4 * i + parent)
+        for i in range(300)
+        for j, (position, parent) in enumerate([(0, None), (1, 0), (1, 0), (2, 2)])
+    }
+
+
 def test_long_exchange_and_odd_rows(spark):
     chain = [(i, f"m{i}\n> m{i - 1}" if i else "m0", None) for i in range(70)]
     odd = [(100, None, None), (101, "", None), (102, "> unknown", None), (103, "> m5", None), (104, "m5", None), (105, "yes\n>  m5 ", None)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.session import written
@@ -36,40 +36,56 @@ def quote_levels(text: str) -> list[str]:
     return ["\n".join(lines).strip() for lines in levels]
 
 
-def _digest(first: Column, second: Column | None = None) -> Column:
-    plain = lambda c: F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), r"\s+", " "))
-    return F.unhex(F.sha2(plain(first) if second is None else F.concat_ws("\n", plain(first), plain(second)), 256))
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+
+
+def _digest(*texts: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws("\n", *map(_plain, texts)), 256))
+
+
+def _keys(text: Column, context: Column) -> Column:
+    """What a text can be recognised by: itself with what it quotes, and itself."""
+    key = lambda digest, rank, size: F.struct(digest.alias("key"), F.lit(rank).alias("rank"), size.cast("long").alias("size"))
+    whole = F.array(key(_digest(text, context), 2, F.length(text)), key(_digest(text), 1, F.length(text)))
+    return F.when(text != "", whole)
+
+
+def _latest_originals(rows: DataFrame) -> DataFrame:
+    """The quoting rows with ``parent_id``, the last original before them that has their key.
+
+    Rows are dealt out by ranges of key and id, so a key that very many messages
+    share is spread over several tasks; each range starts with the last original
+    of the ranges before it.
+    """
+    dealt = written(rows.repartitionByRange("key", "id").withColumn("part", F.spark_partition_id()), "passages")
+    original = F.when(F.col("original"), F.struct("key", "id"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = dealt.groupBy("part").agg(F.max(original).alias("last")).select("part", F.max("last").over(before).alias("carried"))
+    upto = Window.partitionBy("part").orderBy("key", "id", "original").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = dealt.withColumn("seen", F.last(original, ignorenulls=True).over(upto)).filter("NOT original").join(F.broadcast(carried), "part")
+    latest = seen.withColumn("seen", F.coalesce("seen", "carried")).filter("seen.key = key")
+    return latest.select("id", "quoted", "rank", "size", F.col("seen.id").alias("parent_id"))
 
 
 def link_replies(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """``id``, ``body`` (the text without quotations) and ``parent_id`` of every message.
 
     Ids must grow with time, as only an earlier message can be answered; of
-    several equal originals the earliest is taken.  A message that quotes nothing
-    known has no parent.  A null text gives an empty body.  Rows that repeat an id
-    stay separate; other columns are ignored.
+    several equal originals the latest before the reply is taken.  A message that
+    quotes nothing known has no parent.  A null text gives an empty body.  Rows
+    that repeat an id stay separate; other columns are ignored.
     """
     split = F.arrow_udf(lambda texts: pa.array([quote_levels(t or "") for t in texts.to_pylist()], pa.list_(pa.string())), "array<string>")
     level = lambda i: F.get("levels", F.lit(i))
     parsed = messages.select(F.col(id_column).alias("id"), split.asNondeterministic()(F.col(text_column)).alias("levels"))
-    keyed = written(
-        parsed.select(
-            "id",
-            level(0).alias("body"),
-            F.when(level(0) != "", _digest(level(0), level(1))).alias("own"),
-            F.when(level(0) != "", _digest(level(0))).alias("own_text"),
-            F.when(level(1) != "", _digest(level(1), level(2))).alias("quoted"),
-            F.when(level(1) != "", _digest(level(1))).alias("quoted_text"),
-        ),
-        "messages",
-    )
-    exact = written(keyed.groupBy(F.col("own").alias("quoted")).agg(F.min("id").alias("exact")).filter("quoted IS NOT NULL"), "originals")
-    loose = written(
-        keyed.groupBy(F.col("own_text").alias("quoted_text")).agg(F.min("id").alias("loose")).filter("quoted_text IS NOT NULL"), "originals"
-    )
-    found = keyed.join(exact, "quoted", "left").join(loose, "quoted_text", "left")
-    earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    return found.select("id", "body", F.coalesce(earlier("exact"), earlier("loose")).alias("parent_id"))
+    quoted = F.when(level(1) != "", _digest(level(1), level(2)))
+    keyed = written(parsed.select("id", *(level(i).alias(f"level{i}") for i in range(3)), quoted.alias("quoted")), "messages")
+    originals = keyed.select("id", F.lit(None).cast("binary").alias("quoted"), F.lit(True).alias("original"), F.inline(_keys(F.col("level0"), F.col("level1"))))
+    quotes = keyed.select("id", "quoted", F.lit(False).alias("original"), F.inline(_keys(F.col("level1"), F.col("level2"))))
+    votes = _latest_originals(originals.unionByName(quotes)).groupBy("id", "quoted", "parent_id").agg(F.max("rank").alias("rank"), F.sum("size").alias("size"))
+    chosen = votes.groupBy("id", "quoted").agg(F.max(F.struct("rank", "size", "parent_id")).alias("best"))
+    return keyed.join(chosen, ["id", "quoted"], "left").select("id", F.col("level0").alias("body"), F.col("best.parent_id").alias("parent_id"))
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
