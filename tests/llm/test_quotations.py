@@ -32,6 +32,18 @@ def test_random_trees_are_rebuilt(spark):
     assert rows(spark, [(i, t, "x") for i, t in texts.items()]) == expected
 
 
+def test_parts_of_a_message_are_linked(spark):
+    texts = [
+        "Hello.\nThe pump is broken. Who can mend it?\nIt leaks.",
+        "Hello.\nLunch is at noon.",
+        "> The pump is broken.\nI can.",
+        "> Hello.\n> It leaks.\n> Who can mend it?\nSo it does.",
+        "> Lunch is at noon.\nThanks",
+    ]
+    found = rows(spark, [(i, t, None) for i, t in enumerate(texts)])
+    assert [found[i][2] for i in range(5)] == [None, None, 0, 0, 1]
+
+
 def test_equal_openers_start_conversations_of_their_own(spark):
     messages = [(4 * i + j, t, None) for i in range(300) for j, t in enumerate(["Hello", f"> Hello\nfirst {i}", "> Hello\nsame", "> same\n> > Hello\nend"])]
     assert {i: x[:3] for i, x in rows(spark, messages).items()} == {

@@ -3,8 +3,9 @@
 Quoted lines start with one ">" per level.  Each message is split into its own
 text and the passages it quotes, level by level.  A reply is linked to the
 original whose own text is its first quoted level and, if it quotes more, whose
-first quoted level is its second; failing that, to one whose own text matches.
-Passages are compared by a digest after white space is normalised.  Following
+first quoted level is its second; failing that, to one whose own text matches;
+failing that, to the one that most of the quoted lines and sentences, by length,
+were last seen in.  All are compared by a digest after white space is normalised.  Following
 the links gives each message its conversation and its place in reply order,
 without any quotation left in it.
 """
@@ -45,10 +46,11 @@ def _digest(*texts: Column) -> Column:
 
 
 def _keys(text: Column, context: Column) -> Column:
-    """What a text can be recognised by: itself with what it quotes, and itself."""
+    """What a text can be recognised by: itself with what it quotes, itself, and each of its lines and sentences."""
     key = lambda digest, rank, size: F.struct(digest.alias("key"), F.lit(rank).alias("rank"), size.cast("long").alias("size"))
+    passages = F.array_distinct(F.filter(F.transform(F.split(text, r"\n|(?<=[.!?])\s+"), _plain), lambda p: p != ""))
     whole = F.array(key(_digest(text, context), 2, F.length(text)), key(_digest(text), 1, F.length(text)))
-    return F.when(text != "", whole)
+    return F.when(text != "", F.concat(whole, F.transform(passages, lambda p: key(_digest(p), 0, F.length(p)))))
 
 
 def _latest_originals(rows: DataFrame) -> DataFrame:
