@@ -72,3 +72,11 @@ def test_documents(spark, odd):
         listed = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
         expected.add((i, *(sum(s[0] == k for s in spans) for k in PATTERNS), hashlib.sha256(listed.encode()).hexdigest()))
     assert {tuple(r)[:6] for r in document_personal_data(spark, odd).collect()} == expected
+
+
+def test_account_numbers_before_other_capitals():
+    # published sample numbers, not real accounts
+    for number in ("DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19"):
+        for after in ("", " EUR 50", " BIC COBADEFFXXX", " 100", " DE89370400440532013000"):
+            found = [s[1:3] for s in find_in(f"to {number}{after}") if s[0] == "iban"]
+            assert found[:1] == [(3, 3 + len(number))] and len(found) == 1 + after.startswith(" DE")

@@ -81,6 +81,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """A number may be followed by words that look like more of it, so each word end is tried, the last first."""
+    match = _IBAN.search(text)
+    while match:
+        start, end = match.span()
+        while end > start and not (len(account := text[start:end].replace(" ", "")) >= 15 and mod97(account)):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        match = _IBAN.search(text, max(start + 1, end))
+
+
 def _matches(pattern: re.Pattern, text: str, valid) -> Iterator[tuple[int, int]]:
     return (m.span() for m in pattern.finditer(text) if valid(m.group()))
 
@@ -93,7 +105,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         "ip": _matches(_IP, text, octets),
         "card": _matches(_CARD, text, lambda s: 12 <= len(_digits(s)) <= 19 and luhn(_digits(s))),
         "phone": _matches(_PHONE, text, lambda s: 9 <= len(_digits(s)) <= 15),
-        "iban": _matches(_IBAN, text, lambda s: mod97(s.replace(" ", ""))),
+        "iban": _accounts(text),
         "secret": _matches(_SECRET, text, mixed),
         "local_phone": _matches(_LOCAL_PHONE, text, lambda s: 7 <= len(_digits(s)) <= 12),
     }
