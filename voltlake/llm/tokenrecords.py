@@ -4,7 +4,7 @@ A record file is a row of frames.  All numbers are little-endian:
 
     length of the payload   8 bytes
     checksum of the length  4 bytes
-    payload                 the ids, 4 bytes each
+    payload                 1 byte with the width of an id, 2 or 4, and then the ids
     checksum of the payload 4 bytes
 
 A checksum is a CRC-32 that is masked, so that a payload which itself holds
@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -118,24 +119,29 @@ class TextEncoder:
     With any other tokenizer, whole texts are encoded.
     """
 
-    def __init__(self, description: str):
-        self.description = description
+    def __init__(self, description: str, end_id: int = 0):
+        self.description, self.end_id = description, end_id
         self.after_space: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def __reduce__(self) -> tuple:
-        return TextEncoder, (self.description,)
+        return TextEncoder, (self.description, self.end_id)
 
     @classmethod
-    def load(cls, file: str) -> TextEncoder:
+    def load(cls, file: str, end_id: int = 0) -> TextEncoder:
         with open(file, encoding="utf-8") as f:
-            return cls(f.read())
+            return cls(f.read(), end_id)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """Built on first use, so that only workers hold it."""
         return Tokenizer.from_str(self.description)
 
+    @cached_property
+    def code(self) -> str:
+        """How ``array`` names the least width that holds every id."""
+        return "H" if max(self.tokenizer.get_vocab_size(), self.end_id + 1) <= 1 << 16 else "I"
+
     @cached_property
     def by_word(self) -> bool:
         rules = json.loads(self.description)
@@ -146,7 +152,7 @@ class TextEncoder:
         return plain and simple and not rules.get("normalizer")
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _new_words(self, words: list[str]) -> list[bytes]:
         """Words of ASCII letters go straight to the merges, which write the space before a word as ``Ġ``."""
@@ -154,7 +160,7 @@ class TextEncoder:
         plain = [word.isascii() and (word[1:] if word[0] == " " else word).isalpha() for word in words]
         others = iter(self._library([word for word, simple in zip(words, plain) if not simple]))
         return [
-            array("I", [t.id for t in merges.tokenize(word.replace(" ", "Ġ"))]).tobytes() if simple else next(others)
+            array(self.code, [t.id for t in merges.tokenize(word.replace(" ", "Ġ"))]).tobytes() if simple else next(others)
             for word, simple in zip(words, plain)
         ]
 
@@ -163,7 +169,7 @@ class TextEncoder:
         return _joined(_looked_up(self.words, [word for words in cut for word in words], self._new_words), map(len, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, 4 bytes each, in the machine's order."""
+        """The ids of each text as bytes, in the machine's order."""
         if not self.by_word:
             return self._library(texts)
         heads, rest, sizes = [], [], []
@@ -201,8 +207,7 @@ def write_records(
     ``first_token`` (tokens of all records before it) and ``n_tokens``.  Other
     columns are ignored.  No rows give no files and an empty index.
     """
-    spark, encoder = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(TextEncoder.load(tokenizer_file))
-    end = int(end_id).to_bytes(4, "little")
+    spark, encoder = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(TextEncoder.load(tokenizer_file, end_id))
     target = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,13 +219,14 @@ def write_records(
                 store, path = fs.FileSystem.from_uri(target)
                 store.create_dir(path, recursive=True)
                 stream = store.open_output_stream(f"{path}/{name}")
-            rows = []
+            end = array(encoder.value.code, [end_id])
+            width, rows = bytes([end.itemsize]), []
             for ids in _encoded(batch.column(1), encoder.value):
-                payload = ids + end
-                stream.write(frame(payload))
-                size = HEAD + len(payload) + TAIL
-                rows.append((name, number, at, size, tokens, len(payload) // 4))
-                at, tokens = at + size, tokens + len(payload) // 4
+                record = frame(b"".join([width, ids, end.tobytes()]))
+                stream.write(record)
+                n = len(ids) // end.itemsize + 1
+                rows.append((name, number, at, len(record), tokens, n))
+                at, tokens = at + len(record), tokens + n
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_INDEX_TYPES)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
         if stream is not None:
@@ -241,6 +247,11 @@ def write_records(
     )
 
 
+def token_ids(payload: bytes) -> np.ndarray:
+    """The ids of one record."""
+    return np.frombuffer(payload, f"<u{payload[0]}", offset=1)
+
+
 def _runs(files: list[str], offsets: list[int], sizes: list[int]) -> Iterator[tuple[int, int]]:
     """First and end of the rows whose records lie side by side in one file."""
     first, held = 0, 0
@@ -255,7 +266,7 @@ def _runs(files: list[str], offsets: list[int], sizes: list[int]) -> Iterator[tu
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The rows of an offset index with the ``tokens`` read from the files, as bytes.
+    """The rows of an offset index with the ``tokens`` read from the files, as bytes, 4 for each id.
 
     The index may be filtered, sampled or shuffled first: every record is fetched
     by its offset, and records that lie side by side are fetched together.  A
@@ -274,7 +285,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     store, path = fs.FileSystem.from_uri(target)
                     name, source = files[first], store.open_input_file(f"{path}/{files[first]}")
                 data = source.read_at(sum(sizes[first:end]), offsets[first])
-                part = pa.array(unframe(data), pa.binary())
+                part = pa.array([token_ids(payload).astype("<u4").tobytes() for payload in unframe(data)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, part], names)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
