@@ -5,16 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from voltlake import schemas
 from voltlake.operators import shred
+from voltlake.plans import archive
 
 NAMESPACE = "urn:iec62325.351:tc57wg16:451-3:publicationdocument:7:3"
 
 
-def price_document(price="5", position="1", prefix="", after=""):
+def price_document(price="5", position="1", prefix="", after="", before="", inside=""):
     p = f"{prefix}:" if prefix else ""
     declared = f"xmlns:{prefix}" if prefix else "xmlns"
     return (
-        f"<?xml version='1.0'?><{p}Publication_MarketDocument {declared}=\"{NAMESPACE}\"><{p}TimeSeries><{p}Period>"
+        f"<?xml version='1.0'?>{before}<{p}Publication_MarketDocument {declared}=\"{NAMESPACE}\">{inside}<{p}TimeSeries><{p}Period>"
         f"<{p}timeInterval><{p}start>2024-01-01T00:00Z</{p}start><{p}end>2024-01-01T02:00Z</{p}end></{p}timeInterval>"
         f"<{p}resolution>PT60M</{p}resolution><{p}Point><{p}position>{position}</{p}position><{p}price.amount>{price}</{p}price.amount>"
         f"</{p}Point></{p}Period></{p}TimeSeries></{p}Publication_MarketDocument>{after}"
@@ -27,7 +29,15 @@ def price_document(price="5", position="1", prefix="", after=""):
     (price_document(after="\n<!-- end --> <?done?>\n"), None, 2),
     (price_document(price="5 & 6"), "not_parseable", 0),
     (price_document(price="&unknown;"), "not_parseable", 0),
+    (price_document(inside="<!-- </Publication_MarketDocument> <x> -->"), None, 2),
+    (price_document(inside="<note><![CDATA[</Publication_MarketDocument> & <y>]]></note>"), None, 2),
+    (price_document(inside="<Publication_MarketDocument>again</Publication_MarketDocument>"), None, 2),
+    (price_document(before="<!-- <TimeSeries> -->"), None, 2),
     (price_document(after="<oops>"), "not_parseable", 0),
+    (price_document(after="text"), "not_parseable", 0),
+    (price_document(after="<other>1</other>"), "not_parseable", 0),
+    (price_document(after=price_document().partition("?>")[2]), "not_parseable", 0),
+    ("plain text", "not_parseable", 0),
     (price_document()[:-20], "not_parseable", 0),
     (price_document(position="3000000000"), "bad_point", 0),
     ("", "not_parseable", 0),
@@ -44,7 +54,8 @@ RECORD = '{"startTime":"2024-01-01T00:00:00Z","endTime":"2024-01-01T00:03:00Z","
 
 
 @pytest.mark.parametrize("payload,reason", [
-    (f"[{RECORD}]", None), (f" {{\"data\":[{RECORD}]}}\n", None), (f"[{RECORD}] x", "not_parseable"), (f"[{RECORD}", "not_parseable"), ("", "not_parseable"),
+    (f"[{RECORD}]", None), (f" {{\"data\":[{RECORD}]}}\n", None), (f"[{RECORD}] x", "not_parseable"), (f"[{RECORD}", "not_parseable"),
+    ('[],"x":1', "not_parseable"), ('[],"end"', "not_parseable"), (f"[{RECORD}]]", "not_parseable"), (f"[{RECORD}],[]", "not_parseable"), ("", "not_parseable"),
 ])
 def test_grid_pages(spark, payload, reason):
     schema = "page_id long, request_id long, dataset_id int, page int, fetched_at timestamp, payload binary"
@@ -52,10 +63,19 @@ def test_grid_pages(spark, payload, reason):
     assert parsed.select("reason", F.size("records")).first() == (reason, 0 if reason else 1)
 
 
-@pytest.mark.parametrize("after,reason", [("", None), ("<oops>", "not_parseable"), ("text", "not_parseable")])
+@pytest.mark.parametrize("after,reason", [("", None), ("<oops>", "not_parseable"), ("text", "not_parseable"), ("<!-- </w:FeatureCollection> -->", None)])
 def test_weather_documents(spark, after, reason):
     member = "<w:member><b:BsWfsElement><b:Time>2024-01-01T00:00:00Z</b:Time><b:ParameterName>T</b:ParameterName><b:ParameterValue>1</b:ParameterValue></b:BsWfsElement></w:member>"
     payload = f"<w:FeatureCollection xmlns:w='w' xmlns:b='b'>{member}</w:FeatureCollection>{after}"
     schema = "doc_id long, request_id long, station_id long, fetched_at timestamp, payload binary"
     parsed = shred.parse_weather_documents(spark.createDataFrame([(1, 1, 1, None, payload.encode())], schema))
     assert parsed.select("reason").first()[0] == reason
+
+
+def test_pages_followed_by_other_text_state_no_last_page(spark):
+    pages = [(1, 1, 5, 1, None, b'{"data":[],"pagination":{"lastPage":3}} junk'), (2, 2, 5, 1, None, b'{"data":[],"pagination":{"lastPage":3}}')]
+    grid = spark.createDataFrame(pages, "page_id long, request_id long, dataset_id int, page int, fetched_at timestamp, payload binary")
+    assert [r.request_id for r in archive.grid_request_archive(grid).collect()] == [2]
+    requests = spark.createDataFrame([(i, "fingrid", 5, None, None, None) for i in (1, 2)], schemas.FETCH_REQUESTS)
+    none = [spark.createDataFrame([], s) for s in (schemas.PRICE_DOCUMENTS, schemas.WEATHER_DOCUMENTS)]
+    assert [r.request_id for r in archive.retry_failed_requests(requests, none[0], grid, none[1]).collect()] == [2]

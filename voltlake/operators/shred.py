@@ -32,25 +32,26 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreNamespace": "true", "columnNameOfCo
 
 # Leaves are read as strings: an empty element ('') must stay distinct from a
 # missing one (NULL), and numbers are validated before they are cast.
-PRICE_XML_SCHEMA = (
-    "TimeSeries ARRAY<STRUCT<Period: ARRAY<STRUCT<"
+PRICE_ROOT = "Publication_MarketDocument"
+PRICE_FIELDS = (
+    "TimeSeries: ARRAY<STRUCT<Period: ARRAY<STRUCT<"
     "timeInterval: STRUCT<start: STRING, `end`: STRING>, "
     "resolution: STRING, "
-    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>, "
-    "_corrupt_record STRING"
+    "Point: ARRAY<STRUCT<position: STRING, `price.amount`: STRING>>>>>>"
 )
-WEATHER_XML_SCHEMA = (
-    "member ARRAY<STRUCT<BsWfsElement: STRUCT<"
-    "Time: STRING, ParameterName: STRING, ParameterValue: STRING>>>, "
-    "_corrupt_record STRING"
+WEATHER_ROOT = "FeatureCollection"
+WEATHER_FIELDS = (
+    "member: ARRAY<STRUCT<BsWfsElement: STRUCT<"
+    "Time: STRING, ParameterName: STRING, ParameterValue: STRING>>>"
 )
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
-# What may stand around the root element: white space, comments and processing instructions.
-_XML_MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*"
+# Comments, CDATA sections, processing instructions and the document type may hold text that looks like tags.
+_XML_MARKUP = r"<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>|<\?(?s:.*?)\?>|<!DOCTYPE[^>]*>"
+_XML_DECLARATION = r"^\s*<\?xml\s[^>]*\?>"
 _ROOT_TAG = r"<([A-Za-z_][^\s/>]*)[^>]*>"
 
 
@@ -93,17 +94,36 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _well_formed_xml(text: Column, parsed: Column) -> Column:
-    """Whether the text is one well-formed XML document.
+def _parse_xml(text: Column, root: str, fields: str) -> Column:
+    """Parse a document as the only child of a made-up element.
 
-    The parser records text that it can't read, but stops at the end of the
-    root element, so what follows it is checked here.
+    The parser stops at the end of the element it reads and ignores the rest.
+    An ``end`` after the document therefore shows that the parser got through it.
     """
-    close = F.concat(F.lit(r"</\Q"), F.regexp_extract(text, _ROOT_TAG, 1), F.lit(r"\E\s*>"))
-    parts = F.split(text, close)
-    ends_well = (F.size(parts) == 2) & F.get(parts, F.lit(1)).rlike(f"^{_XML_MISC}$")
-    empty_root = (F.size(parts) == 1) & text.rlike(f"/>{_XML_MISC}$")
-    return F.coalesce(parsed.getField("_corrupt_record").isNull() & (ends_well | empty_root), F.lit(False))
+    whole = F.concat(F.lit("<document>"), F.regexp_replace(text, _XML_DECLARATION, ""), F.lit("<end>1</end></document>"))
+    return F.from_xml(whole, f"{root} ARRAY<STRUCT<{fields}>>, `end` ARRAY<STRING>, _corrupt_record STRING", _XML_OPTIONS)
+
+
+def _well_formed_xml(bare: Column, parsed: Column, root: str) -> Column:
+    """Whether a text is one well-formed document; ``bare`` is the text without ``_XML_MARKUP``."""
+    name = F.regexp_extract(bare, _ROOT_TAG, 1)
+    parts = F.split(bare, F.concat(F.lit(r"</\Q"), name, F.lit(r"\E\s*>")))
+    closed = (F.size(parts) > 1) & F.element_at(parts, -1).rlike(r"^\s*$")
+    alone = bare.rlike(r"^\s*<") & (closed | bare.rlike(r"^\s*<[^>]*/>\s*$"))
+    read = parsed.getField("_corrupt_record").isNull() & (F.size(parsed.getField("end")) == 1)
+    one_root = F.coalesce(F.size(parsed.getField(root)) <= 1, F.lit(True))
+    return F.coalesce((name != "") & read & one_root & alone, F.lit(False))
+
+
+def json_document(payload: Column) -> Column:
+    """The payload as a variant, or NULL unless it is one JSON value and nothing else.
+
+    The parser ignores what follows a value, so the payload is read as the first of
+    two elements, and the second must be the one put there.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), payload.cast("string"), F.lit(',"end"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _root_in_namespace(text: Column, namespace: str) -> Column:
@@ -130,12 +150,12 @@ def parse_price_documents(documents: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         documents,
         ["doc_id", "request_id", "fetched_at"],
-        _x=F.from_xml(text, PRICE_XML_SCHEMA, _XML_OPTIONS),
-        _text=text,
+        _x=_parse_xml(text, PRICE_ROOT, PRICE_FIELDS),
+        _bare=F.regexp_replace(text, _XML_MARKUP, ""),
     )
-    x = F.col("_x")
-    well_formed = _well_formed_xml(F.col("_text"), x)
-    in_namespace = _root_in_namespace(F.col("_text"), PRICE_NAMESPACE)
+    well_formed = _well_formed_xml(F.col("_bare"), F.col("_x"), PRICE_ROOT)
+    in_namespace = _root_in_namespace(F.col("_bare"), PRICE_NAMESPACE)
+    x = F.get(F.col("_x").getField(PRICE_ROOT), F.lit(0))
     raw_periods = F.flatten(
         F.transform(F.coalesce(x.getField("TimeSeries"), F.array()), lambda ts: F.coalesce(ts.getField("Period"), F.array()))
     )
@@ -345,10 +365,9 @@ def parse_grid_pages(pages: DataFrame) -> DataFrame:
     ISO-8601 instants and a ``value`` key holding a number or null; extra
     keys are ignored and the record's own dataset id is never used.
     """
-    # The parser ignores what follows a value, so the text is parsed as part of a larger one.
-    whole = F.try_parse_json(F.concat(F.lit('[{"page":'), F.col("payload").cast("string"), F.lit("}]")))
-    doc = F.try_variant_get(whole, "$[0].page", "variant")
-    parsed = evaluate_once(pages, ["page_id", "request_id", "dataset_id", "page", "fetched_at"], _v=doc)
+    parsed = evaluate_once(
+        pages, ["page_id", "request_id", "dataset_id", "page", "fetched_at"], _v=json_document(F.col("payload"))
+    )
     v = F.col("_v")
     raw_records = F.coalesce(
         F.try_variant_get(v, "$.data", "array<variant>"), F.try_variant_get(v, "$", "array<variant>")
@@ -428,11 +447,11 @@ def parse_weather_documents(documents: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         documents,
         ["doc_id", "request_id", "station_id", "fetched_at"],
-        _x=F.from_xml(text, WEATHER_XML_SCHEMA, _XML_OPTIONS),
-        _text=text,
+        _x=_parse_xml(text, WEATHER_ROOT, WEATHER_FIELDS),
+        _bare=F.regexp_replace(text, _XML_MARKUP, ""),
     )
-    raw_members = F.col("_x").getField("member")
-    well_formed = _well_formed_xml(F.col("_text"), F.col("_x"))
+    raw_members = F.get(F.col("_x").getField(WEATHER_ROOT), F.lit(0)).getField("member")
+    well_formed = _well_formed_xml(F.col("_bare"), F.col("_x"), WEATHER_ROOT)
 
     def typed(m: Column) -> Column:
         e = m.getField("BsWfsElement")

@@ -190,7 +190,7 @@ def retry_failed_requests(
     judged beyond reading ``lastPage``.
     """
     columns = ("request_id", "source", "entity_id", "start_time", "end_time", "requested_at")
-    last_page = F.try_variant_get(F.try_parse_json(F.col("payload").cast("string")), "$.pagination.lastPage", "bigint")
+    last_page = F.try_variant_get(shred.json_document(F.col("payload")), "$.pagination.lastPage", "bigint")
     pages = grid_pages.select("request_id", F.col("page").cast("bigint").alias("page"), last_page.alias("_last"))
     per_page = pages.groupBy("request_id", "page").agg(F.max("_last").alias("_last"))
     needed = per_page.groupBy("request_id").agg(F.coalesce(F.max("_last"), F.lit(1)).alias("_n"))
@@ -223,7 +223,7 @@ def grid_request_archive(grid_pages: DataFrame) -> DataFrame:
     request's array is the output itself, so it is the only thing gathered
     per request.
     """
-    doc = F.try_parse_json(F.col("payload").cast("string"))
+    doc = shred.json_document(F.col("payload"))
     parsed = grid_pages.select("request_id", "dataset_id", "page", "page_id", doc.alias("_v")).filter(
         F.col("_v").isNotNull()
     )
