@@ -9,14 +9,35 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltlake import schemas
+from voltlake.functions.timecols import utc_wall_clock
 from voltlake.operators import shred
-from voltlake.plans import analytics, archive, feeds, forecast, ingest, models, publish, revisions
-from voltlake.session import new_folder, state_root, use_utc
-from voltlake.sources import fetch, tables
+from voltlake.plans import analytics, archive, backfill, feeds, forecast, ingest, models, publish, queue, rawtables, revisions
+from voltlake.session import state_root, use_utc, written
+from voltlake.sources import tables, versions
 from voltlake.streaming import gold, loads
-from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
+
+
+def lasting(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the jobs keep the tables that they write for a table folder.
+
+    The place is ``<shared folder>/tables/<key of the table folder>/<name>``; every run
+    finds what earlier runs wrote there.
+    """
+    return f"{state_root(spark)}/tables/{loads.location_key(folder)}/{name}"
+
+
+def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        "prices": tables.prices(spark, folder),
+        "generation": tables.generation(spark, folder),
+        "weather": tables.weather(spark, folder),
+    }
 
 
 def _gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -130,9 +151,14 @@ def _validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Usability, first failing reason and yielded rows of every archived payload."""
+    """Usability, first failing reason and yielded rows of every archived payload.
+
+    The unusable ones are published as the table ``quarantine``, replacing the last one.
+    """
     use_utc(spark)
-    return _validation(spark, folder).select("source", "payload_id", "usable", "reason", "rows")
+    validation = written(_validation(spark, folder), "validation")
+    versions.replace(validation.filter("NOT usable"), lasting(spark, folder, "quarantine"))
+    return validation.select("source", "payload_id", "usable", "reason", "rows")
 
 
 def parsed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +195,7 @@ def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
 def load_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The price rows a load of the archive appends."""
     use_utc(spark)
-    return feeds.load_archive(SOURCE_PRICES, _price_documents(spark, folder), tables.prices(spark, folder))
+    return feeds.load_archive("prices", _price_documents(spark, folder), tables.prices(spark, folder), lasting(spark, folder, "raw"))
 
 
 def ingest_generation(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +206,7 @@ def ingest_generation(spark: SparkSession, folder: str) -> DataFrame:
 def load_generation(spark: SparkSession, folder: str) -> DataFrame:
     """The generation rows a load of the archive appends."""
     use_utc(spark)
-    return feeds.load_archive(SOURCE_GRID, _grid_pages(spark, folder), tables.generation(spark, folder))
+    return feeds.load_archive("generation", _grid_pages(spark, folder), tables.generation(spark, folder), lasting(spark, folder, "raw"))
 
 
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +217,7 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
 def load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather rows a load of the archive appends."""
     use_utc(spark)
-    return feeds.load_archive(SOURCE_WEATHER, _weather_documents(spark, folder), tables.weather(spark, folder))
+    return feeds.load_archive("weather", _weather_documents(spark, folder), tables.weather(spark, folder), lasting(spark, folder, "raw"))
 
 
 # ---------------------------------------------------------------- analytics
@@ -275,17 +301,17 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver views, rebuild facts and mart, report row counts.
 
-    Each run writes its tables to a fresh ``gold-...`` folder under the shared
-    folder, so it never replaces tables that an earlier result still reads.
+    The tables are published together as a version of ``gold``, once all are written.
     """
     use_utc(spark)
-    return publish.build_gold(
-        spark,
-        tables.prices(spark, folder),
-        tables.generation(spark, folder),
-        tables.weather(spark, folder),
-        new_folder(spark, "gold"),
-    )
+    return _publish_gold(spark, _stored(spark, folder), lasting(spark, folder, "gold"))
+
+
+def _publish_gold(spark: SparkSession, raw: dict[str, DataFrame], table: str) -> DataFrame:
+    version = versions.new_version(table)
+    counts = publish.build_gold(spark, raw["prices"], raw["generation"], raw["weather"], version)
+    versions.publish(spark, table, version)
+    return counts
 
 
 # ---------------------------------------------------------------- archive
@@ -351,17 +377,44 @@ def archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_raw_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Reprocess every archived payload into fresh raw tables.
 
-    Each run writes its tables to a fresh ``rebuild-...`` folder under the
-    shared folder.
+    The three tables and the quarantine are published together as a version of
+    ``rebuild``, which replaces the last one.
     """
     use_utc(spark)
-    return archive.rebuild_raw_from_bronze(
-        spark,
-        _price_documents(spark, folder),
-        _grid_pages(spark, folder),
-        _weather_documents(spark, folder),
-        new_folder(spark, "rebuild"),
+    table = lasting(spark, folder, "rebuild")
+    version = versions.new_version(table)
+    counts = archive.rebuild_raw_from_bronze(
+        spark, _price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder), version
     )
+    versions.publish(spark, table, version)
+    return counts
+
+
+def plan_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Time ranges per source and entity that no archived request covers."""
+    return backfill.uncovered_ranges(tables.fetch_requests(spark, folder), retry_failed_requests(spark, folder))
+
+
+# ---------------------------------------------------------------- raw tables
+
+
+def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the lasting raw tables from the stored rows, and describe their columns."""
+    use_utc(spark)
+    stored = _stored(spark, folder)
+    for name, rows in stored.items():
+        rawtables.create(lasting(spark, folder, "raw"), name, rows)
+    return rawtables.describe(stored)
+
+
+def compact_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite a copy of the stored raw tables by month, and describe the months."""
+    use_utc(spark)
+    root, months = lasting(spark, folder, "compacted"), []
+    for name, rows in _stored(spark, folder).items():
+        rawtables.create(root, name, rows)
+        months.append(rawtables.compact(spark, root, name))
+    return reduce(DataFrame.unionByName, months)
 
 
 # ---------------------------------------------------------------- forecast
@@ -436,35 +489,63 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return gold.read_gold(spark, root, "mart_hourly")
 
 
-# ---------------------------------------------------------------- fetching
+# ---------------------------------------------------------------- queued requests
 
 
-def _fetch(spark: SparkSession, folder: str, source: str, archive_folder: str, transport, credentials) -> DataFrame:
-    archive_name = {"entso_e": "price_documents", "fingrid": "grid_pages", "fmi": "weather_documents"}[source]
-    return fetch.fetch_and_archive(
-        tables.fetch_requests(spark, folder), source, tables.table_path(archive_folder, archive_name), transport, credentials
+def _fetched(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Send the queued requests of one feed and archive what was received."""
+    use_utc(spark)
+    feed, responses = loads.FEEDS[name], tables.read_table(spark, folder, "provider_responses")
+    requests = tables.read_table(spark, folder, "queued_requests").filter(F.col("source") == feed.source)
+    asked = queue.asked_pages(requests, responses)
+    queue.archive_responses(asked, responses, feed, lasting(spark, folder, "fetched"))
+    return asked
+
+
+def fetch_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the queued price requests from the recorded provider and archive the documents."""
+    bound = lambda c: F.date_format(utc_wall_clock(c), "yyyyMMddHHmm")
+    return _fetched(spark, folder, "prices").select(
+        "request_id", bound("start_time").alias("period_start"), bound("end_time").alias("period_end"), "status", "archived", "payload_bytes"
     )
 
 
-def fetch_prices(
-    spark: SparkSession, folder: str, archive_folder: str,
-    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
-) -> DataFrame:
-    """Fetch the price requests of a folder's request log and archive the documents under ``archive_folder``."""
-    return _fetch(spark, folder, "entso_e", archive_folder, transport, credentials)
+def fetch_grid_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every page of the queued grid requests from the recorded provider and archive the pages."""
+    return _fetched(spark, folder, "generation").select(
+        "request_id", F.col("entity_id").cast("int").alias("dataset_id"), "page", "status", "archived", "payload_bytes"
+    )
 
 
-def fetch_grid_pages(
-    spark: SparkSession, folder: str, archive_folder: str,
-    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
-) -> DataFrame:
-    """Fetch every page of the grid requests and archive each page under ``archive_folder``."""
-    return _fetch(spark, folder, "fingrid", archive_folder, transport, credentials)
+def fetch_weather_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the queued weather requests from the recorded provider and archive the documents."""
+    bound = lambda c: F.date_format(utc_wall_clock(c), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return _fetched(spark, folder, "weather").select(
+        "request_id", F.col("entity_id").alias("station_id"), bound("start_time").alias("range_start"),
+        bound("end_time").alias("range_end"), "status", "archived", "payload_bytes",
+    )
 
 
-def fetch_weather_observations(
-    spark: SparkSession, folder: str, archive_folder: str,
-    transport: fetch.Transport = fetch.http_transport, credentials: fetch.Credentials = fetch.Credentials(),
-) -> DataFrame:
-    """Fetch the weather requests and archive the WFS documents under ``archive_folder``."""
-    return _fetch(spark, folder, "fmi", archive_folder, transport, credentials)
+def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off all queued requests: fetch, archive, parse and load; rows parsed and added per request."""
+    use_utc(spark)
+    return queue.ingest_queue(
+        tables.read_table(spark, folder, "queued_requests"),
+        tables.read_table(spark, folder, "provider_responses"),
+        _stored(spark, folder),
+        lasting(spark, folder, "fetched"),
+    )
+
+
+def refresh_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run: work off the queue, rebuild gold from the grown raw tables, test them, return the mart.
+
+    A run that stopped can be repeated: what it archived, loaded or published stays,
+    and the rest follows.  Failing data tests are reported in ``quality_report``.
+    """
+    ingest_feed(spark, folder)
+    root = lasting(spark, folder, "fetched")
+    raw = {name: rawtables.read(spark, root, name) for name in schemas.RAW_TABLES}
+    _publish_gold(spark, raw, f"{root}/gold")
+    versions.replace(publish.quality_report(**raw), f"{root}/quality_report")
+    return spark.read.parquet(f"{versions.current_version(spark, f'{root}/gold')}/mart_hourly")

@@ -18,12 +18,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from voltlake.functions.timecols import utc_date, utc_wall_clock
 from voltlake.operators import shred
 from voltlake.plans import ingest
-from voltlake.session import state_root
+from voltlake.session import state_root, written
 from voltlake.sources import tables
 from voltlake.vocabulary import ARCHIVE_EXTENSIONS, SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
@@ -301,32 +300,28 @@ def rebuild_raw_from_bronze(
         )
         return reduce(DataFrame.unionByName, [_row_count(name, df) for name, df in rebuilt.items()])
     target = target.rstrip("/")
-    # Each archive is parsed once and kept while its table and its share of
-    # the quarantine are written; parsing is the expensive step.
+    # Each archive is parsed once and written to the shared folder, from which its table
+    # and its share of the quarantine are made; parsing is the expensive step.
     parsed = {
         SOURCE_PRICES: (shred.parse_price_documents(price_documents), "doc_id"),
         SOURCE_GRID: (shred.parse_grid_pages(grid_pages), "page_id"),
         SOURCE_WEATHER: (shred.parse_weather_documents(weather_documents), "doc_id"),
     }
-    parsed = {source: (df.persist(StorageLevel.MEMORY_AND_DISK), id_column) for source, (df, id_column) in parsed.items()}
-    try:
-        quarantine = reduce(
-            DataFrame.unionByName,
-            [
-                df.filter(~F.col("usable")).select(
-                    F.lit(source).alias("source"), F.col(id_column).alias("payload_id"), "request_id", "fetched_at", "reason"
-                )
-                for source, (df, id_column) in parsed.items()
-            ],
-        )
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-        rebuilt = _first_rows(parsed[SOURCE_PRICES][0], parsed[SOURCE_GRID][0], parsed[SOURCE_WEATHER][0])
-        keys = {"prices": ingest.PRICE_KEYS, "generation": ingest.GENERATION_KEYS, "weather": ingest.WEATHER_KEYS}
-        for name, df in rebuilt.items():
-            df.sortWithinPartitions(*keys[name]).write.mode("overwrite").parquet(f"{target}/{name}")
-    finally:
-        for df, _ in parsed.values():
-            df.unpersist()
+    parsed = {source: (written(df, f"parsed-{source}"), id_column) for source, (df, id_column) in parsed.items()}
+    quarantine = reduce(
+        DataFrame.unionByName,
+        [
+            df.filter(~F.col("usable")).select(
+                F.lit(source).alias("source"), F.col(id_column).alias("payload_id"), "request_id", "fetched_at", "reason"
+            )
+            for source, (df, id_column) in parsed.items()
+        ],
+    )
+    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    rebuilt = _first_rows(parsed[SOURCE_PRICES][0], parsed[SOURCE_GRID][0], parsed[SOURCE_WEATHER][0])
+    keys = {"prices": ingest.PRICE_KEYS, "generation": ingest.GENERATION_KEYS, "weather": ingest.WEATHER_KEYS}
+    for name, df in rebuilt.items():
+        df.sortWithinPartitions(*keys[name]).write.mode("overwrite").parquet(f"{target}/{name}")
     return reduce(
         DataFrame.unionByName, [_row_count(name, spark.read.parquet(f"{target}/{name}")) for name in rebuilt]
     )

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from voltlake import schemas
 from voltlake.operators import firstwins
-from voltlake.plans import ingest
-from voltlake.session import new_folder, state_root, written
-from voltlake.sources import fetch, tables
+from voltlake.plans import ingest, rawtables
+from voltlake.session import state_root, written
+from voltlake.sources import fetch, tables, versions
+from voltlake.streaming.loads import FEEDS
 from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
 # Source -> (archive table, raw table).
@@ -27,8 +28,6 @@ FEED_TABLES = {
     SOURCE_WEATHER: ("weather_documents", "weather"),
 }
 
-TIME_KEYS = {"prices": "time", "generation": "start_time", "weather": "time"}
-
 
 def append_new_keys(spark: SparkSession, first_arrivals: DataFrame, table_path: str, name: str) -> int:
     """Append the rows whose key the raw table ``name`` at ``table_path`` lacks; returns how many."""
@@ -37,7 +36,7 @@ def append_new_keys(spark: SparkSession, first_arrivals: DataFrame, table_path:
     tables.create_table_if_absent(spark, table_path, schema)
     stored = tables.read_raw_table(spark, table_path, name)
     arrivals = written(first_arrivals.select(*schema.fieldNames()), "arrivals")
-    added = firstwins.new_rows(arrivals, stored, keys, TIME_KEYS[name])
+    added = firstwins.new_rows(arrivals, stored, keys, rawtables.TIME_COLUMNS[name])
     # Fixed before writing: evaluated again afterwards, the anti-join would
     # see the rows just appended and count none.
     added = added.checkpoint(eager=True)
@@ -65,28 +64,26 @@ def _validated(source: str, payloads: DataFrame) -> DataFrame:
     return ingest.validate_payloads(archives[SOURCE_PRICES], archives[SOURCE_GRID], archives[SOURCE_WEATHER])
 
 
-def load_archive(source: str, payloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Load the payloads of one source and return the rows appended.
+def load_archive(name: str, payloads: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """Load archived payloads into the lasting raw table ``name`` under ``root``; the rows new to ``stored``.
 
-    A run writes to a fresh folder under the shared folder: the new rows as a
-    part of the raw table, in one write and only if there are any; the
-    payloads it could not use, with their reason, as ``quarantine``; and
-    ``parsed_counts`` per request.  The stored part is never touched, so a run
-    that stopped can be repeated and gives the same rows.
+    The table starts as a copy of ``stored`` and gets each new key once, however often
+    the load is repeated.  Payloads that could not be used are listed with their reason
+    in the table ``quarantine_<name>``, and the payloads and rows of every request in
+    ``parsed_counts_<name>``; both describe the last load.  Payloads are parsed once.
     """
-    spark, (_, name) = payloads.sparkSession, FEED_TABLES[source]
-    schema, keys = schemas.RAW_TABLES[name]
-    run = new_folder(spark, f"load-{name}")
-    validation = written(_validated(source, payloads), "validation")
-    validation.filter("NOT usable").write.parquet(f"{run}/quarantine")
+    feed = FEEDS[name]
+    parsed = written(feed.parse(payloads), f"parsed-{name}")
+    validation = ingest.verdicts(feed.source, parsed)
+    versions.replace(validation.filter("NOT usable"), f"{root}/quarantine_{name}")
     counts = validation.groupBy("request_id").agg(F.count(F.lit(1)).alias("payloads"), F.sum("rows").alias("rows_parsed"))
-    counts.write.parquet(f"{run}/parsed_counts")
-    arrivals = written(_first_arrivals(source, payloads).select(*stored.columns), "arrivals")
-    added = firstwins.new_rows(arrivals, stored, keys, TIME_KEYS[name]).select(*stored.columns)
-    if added.isEmpty():
-        return added
-    added.write.parquet(tables.table_path(run, name))
-    return spark.read.schema(added.schema).parquet(tables.table_path(run, name))
+    versions.replace(counts, f"{root}/parsed_counts_{name}")
+    first = firstwins.earliest_per_key(feed.explode(parsed), feed.keys, feed.order, feed.values)
+    arrivals = written(first.select(*stored.columns), "arrivals")
+    added = written(firstwins.new_rows(arrivals, stored, feed.keys, feed.time).select(*stored.columns), "new-keys")
+    rawtables.create(root, name, stored)
+    rawtables.add_new_keys(added, root, name)
+    return added
 
 
 def ingest_feed(

@@ -64,41 +64,37 @@ def first_weather(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- payload checks
 
 
-def validate_payloads(price_documents: DataFrame, grid_pages: DataFrame, weather_documents: DataFrame) -> DataFrame:
-    """Usability of every archived payload, the first failing reason and the rows it yields.
+def verdicts(source: str, parsed: DataFrame) -> DataFrame:
+    """Usability of each parsed payload of one source, the first failing reason and the rows it yields.
 
     Columns: ``source``, ``payload_id``, ``request_id``, ``fetched_at``,
     ``usable``, ``reason``, ``rows``.  Slot counts of price documents are
     computed from the parsed blocks without expanding them.
     """
-    prices = shred.parse_price_documents(price_documents).select(
-        F.lit(SOURCE_PRICES).alias("source"),
-        F.col("doc_id").alias("payload_id"),
+    slots = F.when(F.col("usable"), shred.document_slot_count(F.col("periods"))).otherwise(F.lit(0)) if source == SOURCE_PRICES else None
+    payload_id, rows = {
+        SOURCE_PRICES: ("doc_id", slots),
+        SOURCE_GRID: ("page_id", F.col("record_count")),
+        SOURCE_WEATHER: ("doc_id", F.col("kept_members")),
+    }[source]
+    return parsed.select(
+        F.lit(source).alias("source"),
+        F.col(payload_id).alias("payload_id"),
         "request_id",
         "fetched_at",
         "usable",
         "reason",
-        F.when(F.col("usable"), shred.document_slot_count(F.col("periods"))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        rows.cast("bigint").alias("rows"),
     )
-    grid = shred.parse_grid_pages(grid_pages).select(
-        F.lit(SOURCE_GRID).alias("source"),
-        F.col("page_id").alias("payload_id"),
-        "request_id",
-        "fetched_at",
-        "usable",
-        "reason",
-        F.col("record_count").alias("rows"),
-    )
-    weather = shred.parse_weather_documents(weather_documents).select(
-        F.lit(SOURCE_WEATHER).alias("source"),
-        F.col("doc_id").alias("payload_id"),
-        "request_id",
-        "fetched_at",
-        "usable",
-        "reason",
-        F.col("kept_members").alias("rows"),
+
+
+def validate_payloads(price_documents: DataFrame, grid_pages: DataFrame, weather_documents: DataFrame) -> DataFrame:
+    """The verdicts on every archived payload of all sources."""
+    return (
+        verdicts(SOURCE_PRICES, shred.parse_price_documents(price_documents))
+        .unionByName(verdicts(SOURCE_GRID, shred.parse_grid_pages(grid_pages)))
+        .unionByName(verdicts(SOURCE_WEATHER, shred.parse_weather_documents(weather_documents)))
     )
-    return prices.unionByName(grid).unionByName(weather)
 
 
 def parsed_row_counts(requests: DataFrame, validation: DataFrame) -> DataFrame:
