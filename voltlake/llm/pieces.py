@@ -7,8 +7,9 @@ word in it.  Every occurrence of a word is thus cut on its own, always in the sa
 way for the same seed, and all segmentations decode to the text itself.
 
 A piece never reaches over the start of a word, so words are segmented one by
-one.  How a word is cut without a skip is remembered, and serves every occurrence
-in which no candidate is skipped.  Characters outside the vocabulary become byte
+one.  A cut depends only on the word and on which of its candidates are skipped, so
+it is remembered with both and serves every occurrence that skips the same ones.
+Characters outside the vocabulary become byte
 pieces.
 """
 
@@ -33,7 +34,7 @@ from voltlake.llm.textwords import mix
 from voltlake.sources.tables import read_table
 
 SPACE = "▁"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 900_000
 """Segmented words that a worker keeps, which bounds its memory."""
 
 _WORD = re.compile(f" *[^ \n{SPACE}]+| +|\n|{SPACE}")
@@ -43,6 +44,9 @@ _SLOT_BITS = 21
 LONG_WORD = 40
 """Words of more characters than this are segmented one at a time."""
 
+MOST_STEPS = 24
+"""Words that take more candidates than this are cut anew whenever they skip one."""
+
 WORDS_AT_ONCE = 20_000
 
 TEXT_AT_ONCE = 1 << 20
@@ -53,16 +57,18 @@ _STEP = 0x9E3779B97F4A7C15
 _STEPS_AHEAD = np.arange(LONG_WORD, dtype=np.uint64)
 
 
-def _skipped(keys: np.ndarray, step: int, limit: int) -> np.ndarray:
+def _skipped(keys: np.ndarray, step: int | np.ndarray, limit: int) -> np.ndarray:
     """Whether the candidate that each word takes at this step is skipped."""
-    return mix(keys + np.uint64((step + 1) * _STEP & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(32) < np.uint64(limit)
+    ahead = np.atleast_1d(step).astype(np.uint64) + np.uint64(1)
+    return mix(keys + ahead * np.uint64(_STEP)) >> np.uint64(32) < np.uint64(limit)
 
 
 @dataclass
 class Vocabulary:
     """Pieces with their ids, and their ranks by score; ``texts`` has the bytes that each id stands for.
 
-    ``known`` has the ids of remembered words without dropout, and ``merged`` how many merges lead to them.
+    ``known`` has the ids of remembered words, and ``steps`` how many candidates lead to them.  A word
+    that skips some is remembered as the word followed by a line break and a character for each step it skips.
     """
 
     ids: dict[str, int]
@@ -70,7 +76,7 @@ class Vocabulary:
     byte_ids: list[int]
     texts: list[bytes]
     known: dict[str, bytes] = field(default_factory=dict)
-    merged: dict[str, int] = field(default_factory=dict)
+    steps: dict[str, int] = field(default_factory=dict)
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ids, self.ranks, self.byte_ids, self.texts)
@@ -86,6 +92,10 @@ class Vocabulary:
 
     def segment(self, word: str, key: int = 0, dropout: float = 0.0) -> list[str]:
         """The pieces of one word, in which spaces are written as ``SPACE``; the agenda is a heap."""
+        return self._segment(word, key, dropout)[0]
+
+    def _segment(self, word: str, key: int, dropout: float) -> tuple[list[str], int]:
+        """As ``segment``, and the number of candidates taken from the agenda."""
         parts, rank, limit = list(word), self.ranks, int(dropout * (1 << 32))
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda = [(rank[p], i, i + 1, p) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in rank]
@@ -95,12 +105,11 @@ class Vocabulary:
             _, left, right, piece = heapq.heappop(agenda)
             if after[left] != right or not parts[left] or parts[left] + parts[right] != piece:
                 continue
-            if limit:
-                if step % LONG_WORD == 0:
-                    skips = _skipped(np.uint64(key) + _STEPS_AHEAD * np.uint64(_STEP), step, limit).tolist()
-                step += 1
-                if skips[(step - 1) % LONG_WORD]:
-                    continue
+            if limit and step % LONG_WORD == 0:
+                skips = _skipped(np.uint64(key) + _STEPS_AHEAD * np.uint64(_STEP), step, limit).tolist()
+            step += 1
+            if limit and skips[(step - 1) % LONG_WORD]:
+                continue
             parts[left], parts[right] = piece, ""
             after[left] = new = after[right]
             if new < len(parts):
@@ -109,7 +118,7 @@ class Vocabulary:
                     heapq.heappush(agenda, (rank[p], left, new, p))
             if (old := before[left]) >= 0 and (p := parts[old] + piece) in rank:
                 heapq.heappush(agenda, (rank[p], old, left, p))
-        return [p for p in parts if p]
+        return [p for p in parts if p], step
 
     def _numbered(self, pieces: list[str]) -> bytes:
         ids = []
@@ -119,12 +128,12 @@ class Vocabulary:
         return struct.pack(f"={len(ids)}i", *ids)
 
     def _cut(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[list[bytes], list[int]]:
-        """Ids of each word under its own key, and its number of merges; the ordinary words all at once."""
-        ids, merged = [b""] * len(words), [0] * len(words)
+        """Ids of each word under its own key, and its steps; the ordinary words all at once."""
+        ids, steps = [b""] * len(words), [0] * len(words)
 
         def cut_alone(i: int) -> None:
-            pieces = self.segment(words[i].replace(" ", SPACE), int(keys[i]), dropout)
-            ids[i], merged[i] = self._numbered(pieces), len(words[i]) - len(pieces)
+            pieces, steps[i] = self._segment(words[i].replace(" ", SPACE), int(keys[i]), dropout)
+            ids[i] = self._numbered(pieces)
 
         ordinary = []
         for i, word in enumerate(words):
@@ -137,16 +146,18 @@ class Vocabulary:
         ordinary.sort(key=lambda i: len(words[i]))
         for start in range(0, len(ordinary), WORDS_AT_ONCE):
             part = ordinary[start : start + WORDS_AT_ONCE]
-            symbols, size = self.merges.segment([words[i].replace(" ", SPACE) for i in part], keys[part], int(dropout * (1 << 32)))
+            symbols, size, taken = self.merges.run(
+                [words[i].replace(" ", SPACE) for i in part], keys[part], int(dropout * (1 << 32))
+            )
             ends = np.cumsum(size).tolist()
             plain = np.logical_and.reduceat(symbols < len(self.by_rank), np.cumsum(size) - size).tolist()
             found = self.by_rank[np.minimum(symbols, len(self.by_rank) - 1)].tobytes()
-            for i, low, high, simple in zip(part, [0, *ends], ends, plain):
+            for i, low, high, simple, n in zip(part, [0, *ends], ends, plain, taken.tolist()):
                 if simple:
-                    ids[i], merged[i] = found[4 * low : 4 * high], len(words[i]) - (high - low)
+                    ids[i], steps[i] = found[4 * low : 4 * high], n
                 else:
                     cut_alone(i)
-        return ids, merged
+        return ids, steps
 
     def encode(self, texts: list[str], seed: int = 0, dropout: float = 0.0) -> list[np.ndarray]:
         """Piece ids of each text."""
@@ -163,21 +174,50 @@ class Vocabulary:
         words = [w for own in split for w in own]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.merged.clear()
-        new = list(set(words) - self.known.keys())
-        ids, merged = self._cut(new, np.zeros(len(new), np.uint64), 0.0)
+            self.steps.clear()
+        new = [word for word in set(words) if word not in self.known]
+        ids, steps = self._cut(new, np.zeros(len(new), np.uint64), 0.0)
         self.known.update(zip(new, ids))
-        self.merged.update(zip(new, merged))
+        self.steps.update(zip(new, steps))
         found = list(map(self.known.__getitem__, words))
         if dropout:
             keys = np.concatenate([np.empty(0, np.uint64), *(_occurrence_keys(t, len(own), seed) for t, own in zip(texts, split))])
-            merges = np.fromiter(map(self.merged.__getitem__, words), np.int64, len(words))
-            changed = _with_a_skip(keys, merges, int(dropout * (1 << 32)))
-            for i, own in zip(changed.tolist(), self._cut([words[i] for i in changed.tolist()], keys[changed], dropout)[0]):
-                found[i] = own
+            self._skip_merges(words, found, keys, dropout)
         ends = np.cumsum([0, *map(len, split)]).tolist()
         return [np.frombuffer(b"".join(found[low:high]), np.int32) for low, high in zip(ends, ends[1:])]
 
+    def _skip_merges(self, words: list[str], found: list[bytes], keys: np.ndarray, dropout: float) -> None:
+        """Replace the ids in ``found`` of every word that skips merges under its key."""
+        limit, names, going = int(dropout * (1 << 32)), words, np.arange(len(words))
+        last = np.full(len(words), -1)
+        while len(going):
+            steps = np.fromiter(map(self.steps.__getitem__, names), np.int64, len(names))
+            last = _next_skip(keys[going], last, steps, limit)
+            skips = np.flatnonzero(last >= 0)
+            going, last = going[skips], last[skips]
+            names = [f"{names[i]}\n{chr(step)}" for i, step in zip(skips.tolist(), last.tolist())]
+            ids = list(map(self.known.get, names))
+            for i, own in zip(going.tolist(), ids):
+                found[i] = own
+            known = np.fromiter((own is not None for own in ids), bool, len(ids))
+            self._cut_anew(going[~known], words, found, keys, dropout)
+            going, last, names = going[known], last[known], [name for name, own in zip(names, ids) if own is not None]
+
+    def _cut_anew(self, places: np.ndarray, words: list[str], found: list[bytes], keys: np.ndarray, dropout: float) -> None:
+        """Cut words under their keys, and remember them with the steps that they skipped."""
+        names = [words[i] for i in places.tolist()]
+        ids, steps = self._cut(names, keys[places], dropout)
+        for i, own in zip(places.tolist(), ids):
+            found[i] = own
+        taken = np.array(steps, np.int64)
+        few = np.flatnonzero(taken <= MOST_STEPS)
+        step = np.arange(MOST_STEPS)
+        skipped = _skipped(keys[places[few], None], step, int(dropout * (1 << 32))) & (step < taken[few, None])
+        for row, column in zip(*(x.tolist() for x in np.nonzero(skipped))):
+            names[few[row]] += f"\n{chr(column)}"
+        for i in few.tolist():
+            self.known[names[i]], self.steps[names[i]] = ids[i], steps[i]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
@@ -188,16 +228,17 @@ def _occurrence_keys(text: str, words: int, seed: int) -> np.ndarray:
     return mix(np.arange(words, dtype=np.uint64) + np.uint64(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), seed)))
 
 
-def _with_a_skip(keys: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
-    """The words that skip one of the merges they would take without dropout."""
-    changed, going = [], np.arange(len(keys))
-    for step in count():
-        going = going[merges[going] > step]
+def _next_skip(keys: np.ndarray, last: np.ndarray, steps: np.ndarray, limit: int) -> np.ndarray:
+    """The first step after ``last`` that each word skips, or -1 if it skips none of its ``steps``."""
+    found, step, going = np.full(len(keys), -1), last + 1, np.arange(len(keys))
+    while True:
+        going = going[step[going] < steps[going]]
         if not len(going):
-            return np.concatenate([np.empty(0, np.int64), *changed])
-        skipped = _skipped(keys[going], step, limit)
-        changed.append(going[skipped])
+            return found
+        skipped = _skipped(keys[going], step[going], limit)
+        found[going[skipped]] = step[going[skipped]]
         going = going[~skipped]
+        step[going] += 1
 
 
 class _Merges:
@@ -241,6 +282,10 @@ class _Merges:
 
     def segment(self, words: list[str], key: int | np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all words in a row, and how many each word has; ``key`` is one for all words or one for each."""
+        return self.run(words, key, limit)[:2]
+
+    def run(self, words: list[str], key: int | np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``segment``, and the number of candidates that each word took from its agenda."""
         key = np.zeros(len(words), np.uint64) + np.asarray(key, np.uint64)
         length = np.array([len(w) for w in words])
         width = int(length.max()) + 1  # the last column stays empty, also as the neighbour before the first
@@ -251,7 +296,7 @@ class _Merges:
         agenda[:, :-1] = self._rank(parts[:, :-1], parts[:, 1:])
         after = np.minimum(np.arange(width) + 1, width - 1) + np.zeros_like(parts)
         before = np.arange(width) - 1 + np.zeros_like(parts)
-        done, who = np.empty_like(parts), np.arange(len(words))
+        done, who, taken = np.empty_like(parts), np.arange(len(words)), np.zeros(len(words), np.int64)
         for step in count():
             if not len(who):
                 break
@@ -260,7 +305,7 @@ class _Merges:
             best = agenda[rows, left]
             going = best < _NEVER
             if not going.all():
-                done[who[~going]] = parts[~going]
+                done[who[~going]], taken[who[~going]] = parts[~going], step
                 parts, agenda, after, before, who, key, left, best = (x[going] for x in (parts, agenda, after, before, who, key, left, best))
                 rows = rows[: len(who)]
             skipped = _skipped(key, step, limit)
@@ -273,7 +318,7 @@ class _Merges:
             agenda[rows, right] = _NEVER
             agenda[rows, left] = self._rank(best, parts[rows, new])
             agenda[rows, old] = self._rank(parts[rows, old], best)
-        return done[done >= 0], (done >= 0).sum(1)
+        return done[done >= 0], (done >= 0).sum(1), taken
 
 
 def load(model_file: str | None = None) -> Vocabulary:
