@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from voltlake.llm.exactcopies import create_index, deduplicate, exact_copies
+from voltlake.llm.exactcopies import create_index, deduplicate, drop_copies, exact_copies
 from voltlake.session import new_folder
 
 SCHEMA = "doc_id long, text string, kept string, digest int"
@@ -39,6 +39,18 @@ def test_later_batches_keep_what_the_index_has(spark):
     assert spark.table(index).count() == 3
 
 
+def test_a_repeated_batch_keeps_the_same_rows(spark):
+    index = new_index(spark)
+    deduplicate(batch(spark, [(1, "old")]), index, batch="first")
+    rows = [(2, "a"), (3, "A"), (4, "old"), (5, "b")]
+    for _ in range(3):  # as after a stop between the index and the result
+        found = deduplicate(batch(spark, rows).repartition(3), index, batch="second").filter("kept").collect()
+        assert {r.doc_id for r in found} == {3, 5}
+        assert {r.doc_id for r in drop_copies(batch(spark, rows), index, batch="second").collect()} == {3, 5}
+    assert deduplicate(batch(spark, rows), index, batch="third").filter("kept").count() == 0
+    assert spark.table(index).count() == 3
+
+
 def test_one_row_stays_when_ids_repeat_or_are_missing(spark):
     rows = deduplicate(batch(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b")]), new_index(spark)).collect()
     assert sorted((r.digest, r.keep_id, r.doc_id or 0) for r in rows if r.kept) == sorted(

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from voltlake.llm.pieces import SPACE, decode, encode, load
+from voltlake.llm.pieces import SPACE, _occurrence_keys, decode, encode, load
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,16 @@ def test_each_occurrence_is_cut_on_its_own(vocabulary):
     assert len({tuple(vocabulary.encode([f"international {i}"], 1, 0.1)[0][:3]) for i in range(300)}) > 5
 
 
+def test_remembered_cuts_equal_new_ones(vocabulary):
+    r = random.Random(4)
+    words = ["international", "abA", "ab", "ab\x03", "\U0001f600\U0001f600ing", "x" * 60, *("".join(r.choice("theanior") for _ in range(9)) for _ in range(20))]
+    texts = [" ".join(r.choices(words, k=500)) for _ in range(40)]
+    for text, ids in zip(texts, vocabulary.encode(texts, 3, 0.3)):
+        own, keys = text.split(" "), _occurrence_keys(text, 500, 3)
+        expected = b"".join(vocabulary._numbered(vocabulary.segment(SPACE + w, int(k), 0.3)) for w, k in zip(own, keys))
+        assert ids.tobytes() == expected
+
+
 def test_words_side_by_side_equal_words_one_by_one(vocabulary):
     r = random.Random(2)
     words = [SPACE + "".join(r.choice("theanior") for _ in range(r.randrange(1, 30))) for _ in range(1000)]

@@ -31,21 +31,18 @@ def create_index(spark: SparkSession, table: str, location: str, id_type: str =
     """Create an empty digest index; ``buckets`` defaults to the session's shuffle partitions."""
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(
-        f"CREATE TABLE {table} (digest BINARY, keep_id {id_type}, keep_row BIGINT, batch STRING) USING parquet "
+        f"CREATE TABLE {table} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
 
 
-def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add a batch to the index and say for every row of it whether it stays.
+def _judged(docs: DataFrame, index: str, id_column: str, text_column: str, batch: str | None) -> tuple[DataFrame, DataFrame]:
+    """The digest of every row, and for each digest which row stays; new digests are added to the index.
 
-    Returns the id, ``keep_id`` (id of the row that stays), ``group_size`` (equal
-    texts in this batch), ``kept``, ``digest``, and ``text_key``, a hash of the exact text.  A text that an earlier batch
-    brought keeps that batch's row.  Within a batch the largest id stays; a null
-    id loses to any other.  If rows repeat an id and its text, exactly one of
-    them is kept.  Other columns are ignored.
+    Rows that repeat an id and its text are counted first, so that no task gets all
+    rows of a large group of copies.
     """
-    spark, batch = docs.sparkSession, uuid.uuid4().hex
+    spark, batch = docs.sparkSession, batch or uuid.uuid4().hex
     rows = written(
         docs.select(
             F.col(id_column).alias("id"),
@@ -55,27 +52,50 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
         ),
         "digests",
     )
-    texts = written(
-        rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")), "texts"
+    distinct = rows.groupBy("digest", "id", "text_key").agg(F.max("row").alias("row"), F.count(F.lit(1)).alias("copies"))
+    last = F.max(F.struct("id", "row", "text_key", "copies")).alias("last")
+    texts = distinct.groupBy("digest").agg(last, F.sum("copies").alias("group_size"))
+    known = spark.table(index).hint("merge")
+    earlier = known.filter(F.col("batch") != batch).select("digest", "keep_id", F.lit(True).alias("earlier"))
+    judged = written(
+        texts.join(earlier, "digest", "left").select(
+            "digest",
+            "last",
+            "group_size",
+            F.col("earlier").isNull().alias("new"),
+            F.when(F.col("earlier"), F.col("keep_id")).otherwise(F.col("last.id")).alias("keep_id"),
+        ),
+        "judged-texts",
     )
-    fresh = texts.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-    fresh.select("digest", F.col("last.id"), F.col("last.row"), F.lit(batch)).write.insertInto(index)
-    stays = written(texts.drop("last").join(spark.table(index).hint("merge"), "digest"), "kept-texts")
-    return rows.join(stays, "digest").select(
-        F.col("id").alias(id_column),
-        "keep_id",
-        "group_size",
-        ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
-        "digest",
-        "text_key",
+    fresh = judged.filter("new").join(known.select("digest"), "digest", "left_anti")
+    fresh.select("digest", "keep_id", F.lit(batch)).write.insertInto(index)
+    return rows, judged
+
+
+def deduplicate(
+    docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text", batch: str | None = None
+) -> DataFrame:
+    """Add a batch to the index and say for every row of it whether it stays.
+
+    Returns the id, ``keep_id`` (id of the row that stays), ``group_size`` (equal
+    texts in this batch), ``kept`` and ``digest``.  A text that an earlier batch
+    brought keeps that batch's row.  Within a batch the largest id stays; a null
+    id loses to any other.  If rows repeat an id and its text, exactly one of
+    them is kept.  Other columns are ignored.
+
+    Name the batch if its result may be lost after the index was written: repeated
+    under its name, a batch keeps the same texts again.
+    """
+    rows, judged = _judged(docs, index, id_column, text_column, batch)
+    return rows.join(judged, "digest").select(
+        F.col("id").alias(id_column), "keep_id", "group_size", (F.col("new") & (F.col("row") == F.col("last.row"))).alias("kept"), "digest"
     )
 
 
-def drop_copies(docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of a batch that stay, with their columns unchanged."""
-    judged = deduplicate(docs, index, id_column, text_column)
-    by_text = judged.groupBy("digest", F.col(id_column).alias("id"), "text_key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
-    return choose_rows(docs, by_text.filter("kept"), id_column, text_column)
+def drop_copies(docs: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text", batch: str | None = None) -> DataFrame:
+    """The rows of a batch that stay, with their columns unchanged; see ``deduplicate``."""
+    _, judged = _judged(docs, index, id_column, text_column, batch)
+    return choose_rows(docs, judged.filter("new").select("last.*"), id_column, text_column)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
