@@ -16,7 +16,7 @@ from voltlake.sources import tables
 ANALYTICS = [
     "fact_generation_by_dataset", "fact_weather_long", "missing_price_hours", "generation_gaps",
     "series_summary", "station_summary", "hour_calendar", "daily_local_price_stats",
-    "wind_forecast_error_daily", "capacity_weighted_wind_speed", "price_weather_correlation",
+    "wind_forecast_error_daily", "capacity_weighted_wind_speed", "price_weather_correlation", "wind_capture_price", "low_price_episodes",
     "quality_report",
 ]
 

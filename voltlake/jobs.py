@@ -290,6 +290,16 @@ def price_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_weather_correlation(mart_hourly(spark, folder))
 
 
+def wind_capture_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price earned by wind power and paid by consumption."""
+    return analytics.wind_capture_price(fact_price(spark, folder), pivot_generation(spark, folder))
+
+
+def low_price_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of hours with prices at or below zero."""
+    return analytics.low_price_episodes(tables.prices(spark, folder), pivot_generation(spark, folder))
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve declared data tests on the silver models."""
     use_utc(spark)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.timecols import hour_floor, hours_between, local_time, utc_date, utc_offset_hours
@@ -185,3 +185,47 @@ def price_weather_correlation(mart: DataFrame, measures: tuple[str, ...] = MART_
         F.col("pairs").cast("bigint").alias("pairs"),
         F.when(defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"),
     )
+
+
+def wind_capture_price(fact_price: DataFrame, generation_pivot: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """What wind power earned and consumption cost per MWh and local month, beside the plain mean price.
+
+    Only hours with a price, wind production and consumption count, so that the three
+    prices can be compared.
+    """
+    price, wind, consumption = (F.col(c) for c in ("average_price_eur_mwh", "wind_production_mw", "total_consumption_mw"))
+    hours = fact_price.withColumnRenamed("price_hour", "hour").join(generation_pivot, "hour").filter(
+        price.isNotNull() & wind.isNotNull() & consumption.isNotNull()
+    )
+
+    def weighted(weight: F.Column) -> F.Column:
+        return F.sum(price * weight) / F.nullif(F.sum(weight), F.lit(0.0))
+
+    return hours.groupBy(F.trunc(local_time("hour", zone), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(price).alias("base_price_eur_mwh"),
+        weighted(wind).alias("wind_price_eur_mwh"),
+        weighted(consumption).alias("consumption_price_eur_mwh"),
+    )
+
+
+def low_price_episodes(prices: DataFrame, generation_pivot: DataFrame) -> DataFrame:
+    """Unbroken runs of hours whose prices are all at or below zero, with the wind output during each.
+
+    The runs are found over hours, of which a century has under a million, so one task
+    can order them.
+    """
+    hourly = prices.filter("price IS NOT NULL").groupBy(hour_floor("time").alias("hour")).agg(
+        F.min("price").alias("lowest"), F.max("price").alias("highest"), F.avg("price").alias("mean")
+    )
+    place = F.row_number().over(Window.orderBy("hour"))
+    # Consecutive hours keep the same distance to their place in the order.
+    runs = hourly.filter("highest <= 0").withColumn("run", F.unix_seconds("hour") - 3600 * place)
+    return runs.join(generation_pivot.select("hour", "wind_production_mw"), "hour", "left").groupBy("run").agg(
+        F.min("hour").alias("start_hour"),
+        F.timestamp_add("HOUR", F.lit(1), F.max("hour")).alias("end_hour"),
+        F.count(F.lit(1)).alias("hours"),
+        F.min("lowest").alias("min_price_eur_mwh"),
+        F.avg("mean").alias("mean_price_eur_mwh"),
+        F.avg("wind_production_mw").alias("wind_production_mw"),
+    ).drop("run")
