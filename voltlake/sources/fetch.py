@@ -7,9 +7,9 @@ with a *transport*, a function ``(url, params, headers) -> (status, body)``;
 the default one uses the standard library.  Grid requests are paged: the
 task follows ``pagination.lastPage`` and archives every page as received.
 
-Every response is archived as it arrived, good or bad, so the parsers can
-judge it later; a transport error archives nothing and is reported, and the
-request then shows up in the retry list.  Each job returns one outcome row
+Every successful response is archived as it arrived, so the parsers can judge
+it later; a failed one archives nothing and is reported, and the request then
+shows up in the retry list.  Each job returns one outcome row
 per response or failure and appends the responses to the archive table.
 """
 
