@@ -38,3 +38,39 @@ def test_forecast_beats_training_mean(spark, request, name):
     model_mae = sum(abs(r["predicted_mw"] - r["actual_mw"]) for r in out.values()) / len(out)
     baseline_mae = sum(abs(mean - v) for v in test.values()) / len(test)
     assert model_mae <= 0.8 * baseline_mae
+
+
+@pytest.mark.parametrize("name", ["sf001", "sf01", "odd"])
+def test_price_forecast_beats_simple_ones(spark, request, name):
+    folder = request.getfixturevalue(name)
+    prices = {r.hour: r.average_price_eur_mwh for r in jobs.mart_hourly(spark, folder).collect() if r.average_price_eur_mwh is not None}
+    hours = sorted(prices)
+    train = hours[: math.floor(len(hours) * 0.8)]
+    out = {r.hour: r for r in jobs.price_forecast(spark, folder).collect()}
+    assert set(out) == set(hours[len(train) :])
+    assert all(r.actual_eur_mwh == prices[h] for h, r in out.items())
+    mean = sum(prices[h] for h in train) / len(train)
+    error = lambda guess: sum(abs(guess(h) - prices[h]) for h in out) / len(out)
+    bar = (error(lambda h: mean) + error(lambda h: prices.get(h - dt.timedelta(hours=24), mean))) / 2
+    assert error(lambda h: out[h].predicted_eur_mwh) <= bar
+
+
+def test_price_forecast_uses_only_values_a_day_old(spark):
+    # Made-up hours: a changed price must not reach the features of the next 23 hours.
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    columns = "hour timestamp, average_price_eur_mwh double, wind_production_mw double, total_consumption_mw double, wind_speed_ms double, temp_c double"
+    examples = lambda change: {
+        r.hour: r.asDict() for r in forecast.price_examples(
+            spark.createDataFrame([(base + dt.timedelta(hours=h), *[float(h) + change * (h == 100)] * 5) for h in range(300)], columns)
+        ).drop("label").collect()
+    }
+    before, after = examples(0), examples(1000)
+    changed = sorted(h for h in before if before[h] != after[h])
+    assert len(changed) == 26 and changed[0] - changed[24] == -dt.timedelta(hours=24)
+    hours = sorted(before)
+    assert changed == [*hours[124:149], hours[268]]
+
+
+def test_price_forecast_without_prices(spark, sf001):
+    assert forecast.price_forecast(jobs.mart_hourly(spark, sf001).limit(0)).collect() == []
+    assert forecast.price_forecast(jobs.mart_hourly(spark, sf001).limit(1)).collect() == []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltlake import schemas
 from voltlake.functions.timecols import utc_wall_clock
 from voltlake.operators import shred
-from voltlake.plans import analytics, archive, backfill, feeds, forecast, ingest, models, publish, queue, rawtables, revisions
+from voltlake.plans import analytics, archive, audit, backfill, feeds, forecast, ingest, models, publish, queue, rawtables, revisions
 from voltlake.session import state_root, use_utc, written
 from voltlake.sources import tables, versions
 from voltlake.streaming import gold, loads
@@ -345,6 +345,20 @@ def bronze_record_redundancy(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.bronze_record_redundancy(_grid_pages(spark, folder))
 
 
+def reconcile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored keys that the archive confirms, contradicts or lacks, and archived keys not loaded, per day."""
+    use_utc(spark)
+    return audit.reconcile_raw_tables(
+        _price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder), **_stored(spark, folder)
+    )
+
+
+def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its time a value first reaches the archive, per dataset or station."""
+    use_utc(spark)
+    return audit.arrival_delay(_price_documents(spark, folder), _grid_pages(spark, folder), _weather_documents(spark, folder))
+
+
 def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads whose bytes repeat an earlier payload of the same source."""
     return archive.duplicate_payloads(
@@ -443,6 +457,11 @@ def wind_production_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast(examples)
 
 
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly prices predicted a day ahead for the latest fifth of the priced hours."""
+    return forecast.price_forecast(mart_hourly(spark, folder))
+
+
 # ---------------------------------------------------------------- streaming
 
 
