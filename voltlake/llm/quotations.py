@@ -12,10 +12,11 @@ without any quotation left in it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.session import written
@@ -24,6 +25,7 @@ MOST_LEVELS = 100
 """Lines quoted deeper than this count as quoted this deep."""
 
 _MARKS = re.compile("(?:> ?)+")
+_BORDERS = re.compile(r"\n|(?<=[.!?])\s+")
 
 
 def quote_levels(text: str) -> list[str]:
@@ -37,20 +39,39 @@ def quote_levels(text: str) -> list[str]:
     return ["\n".join(lines).strip() for lines in levels]
 
 
-def _plain(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+def _plain(text: str) -> str:
+    return " ".join(text.split())
 
 
-def _digest(*texts: Column) -> Column:
-    return F.unhex(F.sha2(F.concat_ws("\n", *map(_plain, texts)), 256))
+def _digest(*plain: str) -> bytes:
+    return hashlib.blake2b("\n".join(plain).encode(), digest_size=16).digest()
 
 
-def _keys(text: Column, context: Column) -> Column:
-    """What a text can be recognised by: itself with what it quotes, itself, and each of its lines and sentences."""
-    key = lambda digest, rank, size: F.struct(digest.alias("key"), F.lit(rank).alias("rank"), size.cast("long").alias("size"))
-    passages = F.array_distinct(F.filter(F.transform(F.split(text, r"\n|(?<=[.!?])\s+"), _plain), lambda p: p != ""))
-    whole = F.array(key(_digest(text, context), 2, F.length(text)), key(_digest(text), 1, F.length(text)))
-    return F.when(text != "", F.concat(whole, F.transform(passages, lambda p: key(_digest(p), 0, F.length(p)))))
+def _passages(text: str) -> list[str]:
+    """The distinct lines and sentences of a text."""
+    return [p for p in dict.fromkeys(map(_plain, _BORDERS.split(text))) if p]
+
+
+PARSED = (
+    "struct<body: string, quoted: bigint, own_wholes: array<binary>, own_passages: array<binary>, "
+    "quoted_wholes: array<binary>, quoted_passages: array<struct<key: binary, size: bigint>>>"
+)
+"""A message's own text, a number for what it quotes, and digests of both.
+
+The wholes are the text with what it quotes, then the text alone.
+"""
+
+
+def _parse(text: str | None) -> dict:
+    own, quoted, deeper = (list(map(_plain, levels := quote_levels(text or ""))) + ["", ""])[:3]
+    found = {"body": levels[0]}
+    if own:
+        found |= {"own_wholes": [_digest(own, quoted), _digest(own)], "own_passages": list(map(_digest, _passages(levels[0])))}
+    if quoted:
+        wholes = [_digest(quoted, deeper), _digest(quoted)]
+        parts = [{"key": _digest(p), "size": len(p)} for p in _passages(levels[1])]
+        found |= {"quoted": int.from_bytes(wholes[0][:8], "big", signed=True), "quoted_wholes": wholes, "quoted_passages": parts}
+    return found
 
 
 def _latest_originals(rows: DataFrame) -> DataFrame:
@@ -67,7 +88,44 @@ def _latest_originals(rows: DataFrame) -> DataFrame:
     upto = Window.partitionBy("part").orderBy("key", "id", "original").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = dealt.withColumn("seen", F.last(original, ignorenulls=True).over(upto)).filter("NOT original").join(F.broadcast(carried), "part")
     latest = seen.withColumn("seen", F.coalesce("seen", "carried")).filter("seen.key = key")
-    return latest.select("id", "quoted", "rank", "size", F.col("seen.id").alias("parent_id"))
+    return latest.select("id", "quoted", "size", F.col("seen.id").alias("parent_id"))
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
+    """``id``, ``quoted`` and ``parent_id`` of the messages that quote something known.
+
+    Most replies quote a whole message, which two digests tell.  Lines and
+    sentences are compared for the other replies only, and only with originals
+    that hold one of them.
+    """
+    nothing = F.lit(None).cast("bigint")
+    original = lambda keys: parsed.select(
+        F.explode(keys).alias("key"), "id", nothing.alias("quoted"), nothing.alias("size"), F.lit(True).alias("original")
+    )
+    quoting = parsed.filter("quoted IS NOT NULL")
+    # The first digest, which includes what the original quotes, says more than the second.
+    wholes = quoting.select("id", "quoted", F.posexplode("quoted_wholes").alias("place", "key")).select(
+        "key", "id", "quoted", (-F.col("place")).cast("bigint").alias("size"), F.lit(False).alias("original")
+    )
+    by_whole = _latest_originals(original("own_wholes").unionByName(wholes)).groupBy("id", "quoted").agg(F.max_by("parent_id", "size").alias("parent_id"))
+    by_whole = written(by_whole, "whole-quotations")
+
+    rest = quoting.join(by_whole, ["id", "quoted"], "left_anti")
+    passages = written(rest.select("id", "quoted", F.inline("quoted_passages")).withColumn("original", F.lit(False)), "partial-quotations")
+    holding = original("own_passages").join(passages.select("key").distinct(), "key", "left_semi")
+    votes = _latest_originals(holding.unionByName(passages)).groupBy("id", "quoted", "parent_id").agg(F.sum("size").alias("size"))
+    by_passage = votes.groupBy("id", "quoted").agg(F.max(F.struct("size", "parent_id")).alias("best")).select("id", "quoted", "best.parent_id")
+    return by_whole.unionByName(by_passage)
+
+
+def _parsed(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    digests = pa.list_(pa.binary())
+    sized = pa.list_(pa.struct({"key": pa.binary(), "size": pa.int64()}))
+    kind = pa.struct(
+        {"body": pa.string(), "quoted": pa.int64(), "own_wholes": digests, "own_passages": digests, "quoted_wholes": digests, "quoted_passages": sized}
+    )
+    parse = F.arrow_udf(lambda texts: pa.array([_parse(t) for t in texts.to_pylist()], kind), PARSED).asNondeterministic()
+    return written(messages.select(F.col(id_column).alias("id"), parse(F.col(text_column)).alias("found")).select("id", "found.*"), "messages")
 
 
 def link_replies(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
@@ -78,16 +136,8 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", text_column
     quotes nothing known has no parent.  A null text gives an empty body.  Rows
     that repeat an id stay separate; other columns are ignored.
     """
-    split = F.arrow_udf(lambda texts: pa.array([quote_levels(t or "") for t in texts.to_pylist()], pa.list_(pa.string())), "array<string>")
-    level = lambda i: F.get("levels", F.lit(i))
-    parsed = messages.select(F.col(id_column).alias("id"), split.asNondeterministic()(F.col(text_column)).alias("levels"))
-    quoted = F.when(level(1) != "", _digest(level(1), level(2)))
-    keyed = written(parsed.select("id", *(level(i).alias(f"level{i}") for i in range(3)), quoted.alias("quoted")), "messages")
-    originals = keyed.select("id", F.lit(None).cast("binary").alias("quoted"), F.lit(True).alias("original"), F.inline(_keys(F.col("level0"), F.col("level1"))))
-    quotes = keyed.select("id", "quoted", F.lit(False).alias("original"), F.inline(_keys(F.col("level1"), F.col("level2"))))
-    votes = _latest_originals(originals.unionByName(quotes)).groupBy("id", "quoted", "parent_id").agg(F.max("rank").alias("rank"), F.sum("size").alias("size"))
-    chosen = votes.groupBy("id", "quoted").agg(F.max(F.struct("rank", "size", "parent_id")).alias("best"))
-    return keyed.join(chosen, ["id", "quoted"], "left").select("id", F.col("level0").alias("body"), F.col("best.parent_id").alias("parent_id"))
+    parsed = _parsed(messages, id_column, text_column)
+    return parsed.join(_parents(parsed), ["id", "quoted"], "left").select("id", "body", "parent_id")
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
@@ -97,10 +147,12 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     replies from there; order by position and id to read it.  Each round doubles
     the distance that links span, so their number grows with the logarithm of
     the longest exchange, and a link that reached a first message takes no
-    further part.
+    further part.  Of rows that repeat an id, one that quotes nothing known
+    starts at position 0.
     """
-    linked = written(link_replies(messages, id_column, text_column), "replies")
-    going = written(linked.filter("parent_id IS NOT NULL").groupBy("id").agg(F.min("parent_id").alias("top"), F.lit(1).alias("steps")), "links")
+    parsed = _parsed(messages, id_column, text_column)
+    parents = written(_parents(parsed), "replies")
+    going = written(parents.groupBy("id").agg(F.min("parent_id").alias("top"), F.lit(1).alias("steps")), "links")
     ended = going.limit(0)
     while not going.isEmpty():
         known = ended.withColumn("at_top", F.lit(True)).unionByName(going.withColumn("at_top", F.lit(False)))
@@ -116,7 +168,8 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
         )
         ended = ended.unionByName(longer.filter("at_top").drop("at_top"))
         going = longer.filter("NOT at_top").drop("at_top")
-    return linked.join(ended, "id", "left").select(
+    placed = parents.join(ended, "id")
+    return parsed.select("id", "quoted", "body").join(placed, ["id", "quoted"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("top", "id").alias("conversation_id"),
         F.coalesce("steps", F.lit(0)).cast("int").alias("position"),
