@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
-from voltlake.llm.urlfilter import SITE_RULES, WORD_RULES, RuleIndex, judge_urls, page_verdicts
+from voltlake.llm.urlfilter import SITE_RULES, WORD_RULES, RuleIndex, filter_rule, filter_rules, judge_urls, page_verdicts
 
 SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -54,3 +57,42 @@ def test_pages(spark, sf01):
 def test_empty_table(spark):
     urls = spark.createDataFrame([], "url string, host string")
     assert urls.select(judge_urls(urls)).count() == 0
+
+
+@pytest.mark.parametrize("line, fitting, other", [
+    ("||ads.net^", ["http://ads.net", "http://a.ADS.net/x", "http://ads.net:80/"], ["http://myads.net/", "http://ads.net.org/", "http://a.org/ads.net/"]),
+    ("/banner/*/img", ["http://a.org/banner/1/img2", "http://a.org/x/Banner/a/b/img"], ["http://a.org/banner/img", "http://a.org/banners/1/img"]),
+    ("track", ["http://a.org/tracker", "http://soundtrack.org"], ["http://a.org/?track"]),
+    ("|shop.", ["http://shop.org/"], ["http://my.shop.org/"]),
+    (".swf|", ["http://a.org/x.swf", "http://a.org/x.swf?y"], ["http://a.org/x.swf/z"]),
+    ("^casino^", ["http://a.org/casino", "http://a.org/casino/x"], ["http://a.org/casino-royale", "http://casino.org/"]),
+])
+def test_block_list_syntax(line, fitting, other):
+    index = RuleIndex([filter_rule(line)], {})
+    assert [index.judge(u)["verdict"] for u in fitting + other] == ["block"] * len(fitting) + ["allow"] * len(other)
+
+
+def test_lines_without_a_rule_for_addresses():
+    assert filter_rules(["", "  ", "! a comment", "[Adblock Plus 2.0]", "a.org##.banner", "a.org#@#.x", "||a.org^$script", "*", "||", "@@"]) == ()
+
+
+def test_thousands_of_rules_against_trying_each(spark):
+    """Made-up rules and addresses from few words, so that many rules fit."""
+    r = random.Random(5)
+    words = [a + b for a in ("ad", "Shop", "news", "x1", "k") for b in ("", "s", "er", "-top", "2", "_a")]
+    word = lambda: r.choice(words)
+    forms = [lambda: f"||{word()}.{word()}.org^", lambda: f"||{word()}.net/{word()}", lambda: f"/{word()}/{word()}.", lambda: f"{word()}*{word()}^{word()}|", lambda: f"|{word()}.*/{word()}^", lambda: f"{word()}.{word()}"]
+    rules = filter_rules({r.choice(["", "", "", "@@"]) + r.choice(forms)() for _ in range(4000)})
+    urls = [f"https://{word()}.{word()}.{r.choice(['org', 'net'])}/{word()}/{word()}{r.choice(['', '.', '/', '?q'])}" for _ in range(400)] + ["http://\u212a.net/\u017fhop", None, ""]
+
+    patterns = [(rule.verdict, re.compile(rule.pattern)) for rule in rules]
+
+    def every(url):
+        place = re.split("[?#]", (url or "").partition("://")[2])[0]
+        verdicts = {verdict for verdict, pattern in patterns if pattern.search(place)}
+        return "block" if verdicts == {"block"} else "allow"
+
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = [(x.url, x.judged.verdict) for x in frame.select("url", judge_urls(frame, rules=rules).alias("judged")).collect()]
+    assert len(rules) > 2000 and got == [(u, every(u)) for u in urls]
+    assert {v for _, v in got} == {"block", "allow"}
