@@ -119,16 +119,20 @@ def archive_payloads(
     ``target`` lacks are appended, partitioned by source and fetch date, and
     the whole table is read back; a rerun on the same input appends nothing.
     The append is a single job, committed all at once, so a failed run leaves
-    the table as it was and can simply be repeated.  Without ``target`` the
-    rows are returned as a plan.
+    the table as it was and can simply be repeated.  A payload keeps its fetch
+    date, so only the dates that the rows span are looked up.  Without
+    ``target`` the rows are returned as a plan.
     """
     rows = bronze_rows(price_documents, grid_pages, weather_documents)
     if target is None:
         return rows.select(*BRONZE_COLUMNS)
     target = target.rstrip("/")
     if tables.path_exists(spark, target):
-        present = spark.read.parquet(target).select("source", "payload_id")
-        rows = rows.join(present, ["source", "payload_id"], "left_anti")
+        # Ids alone tell what is new; only then do payloads meet a table, usually a small one that is broadcast.
+        key = ["source", "payload_id"]
+        first, last = rows.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+        present = spark.read.parquet(target).filter(F.col("fetch_date").between(F.lit(first), F.lit(last)))
+        rows = rows.join(written(rows.select(*key).join(present.select(*key), key, "left_anti"), "new-payloads"), key, "left_semi")
     rows.write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(target)
     return spark.read.parquet(target).select(*BRONZE_COLUMNS)
 
