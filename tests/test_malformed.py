@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltlake import schemas
+from voltlake.functions.timecols import ISO_INSTANT_PATTERN, parse_instant
 from voltlake.operators import shred
 from voltlake.plans import archive
 
@@ -79,3 +80,22 @@ def test_pages_followed_by_other_text_state_no_last_page(spark):
     requests = spark.createDataFrame([(i, "fingrid", 5, None, None, None) for i in (1, 2)], schemas.FETCH_REQUESTS)
     none = [spark.createDataFrame([], s) for s in (schemas.PRICE_DOCUMENTS, schemas.WEATHER_DOCUMENTS)]
     assert [r.request_id for r in archive.retry_failed_requests(requests, none[0], grid, none[1]).collect()] == [2]
+
+
+@pytest.mark.parametrize("text", [
+    "2024-02-29T23:59:59.123Z", "2024-02-29T23:59:59Z", "2024-02-29T23:59Z", "2024-02-29T23:59:59+02:00", " 2024-02-29T23:59:59Z ",
+    "2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00", "2024-01-01", "0000-01-01T00:00:00Z", "",
+    "2024-01-01T00:00:00Z\n",
+])
+def test_instants_are_read_as_the_pattern_says(spark, text):
+    row = spark.createDataFrame([(text,)], "t string")
+    by_pattern = F.try_to_timestamp(F.trim("t"), F.lit(ISO_INSTANT_PATTERN))
+    assert row.select(parse_instant("t").eqNullSafe(by_pattern)).first()[0]
+
+
+def test_a_page_is_parsed_once(spark):
+    schema = "page_id long, request_id long, dataset_id int, page int, fetched_at timestamp, payload binary"
+    pages = spark.createDataFrame([(1, 1, 1, 1, None, f"[{RECORD}]".encode())], schema)
+    for rows in (shred.parse_grid_pages(pages),):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count('"end"]') == 1
