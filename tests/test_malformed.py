@@ -96,6 +96,6 @@ def test_instants_are_read_as_the_pattern_says(spark, text):
 def test_a_page_is_parsed_once(spark):
     schema = "page_id long, request_id long, dataset_id int, page int, fetched_at timestamp, payload binary"
     pages = spark.createDataFrame([(1, 1, 1, 1, None, f"[{RECORD}]".encode())], schema)
-    for rows in (shred.parse_grid_pages(pages),):
+    for rows in (shred.parse_grid_pages(pages), archive.grid_request_archive(pages)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count('"end"]') == 1

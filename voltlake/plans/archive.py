@@ -226,22 +226,17 @@ def grid_request_archive(grid_pages: DataFrame) -> DataFrame:
     request's array is the output itself, so it is the only thing gathered
     per request.
     """
-    doc = shred.json_document(F.col("payload"))
-    parsed = grid_pages.select("request_id", "dataset_id", "page", "page_id", doc.alias("_v")).filter(
-        F.col("_v").isNotNull()
-    )
+    page = ["request_id", "dataset_id", "page", "page_id"]
+    parsed = shred.evaluate_once(grid_pages, page, _v=shred.json_document(F.col("payload"))).filter(F.col("_v").isNotNull())
     records = F.coalesce(
         F.try_variant_get(F.col("_v"), "$.data", "array<variant>"),
         F.try_variant_get(F.col("_v"), "$", "array<variant>"),
         F.array().cast("array<variant>"),
     )
-    fragments = parsed.select(
-        "request_id",
-        "dataset_id",
-        "page",
-        "page_id",
-        F.size(records).cast("bigint").alias("_count"),
-        F.array_join(F.transform(records, lambda r: F.to_json(r)), ",").alias("_json"),
+    fragments = shred.evaluate_once(parsed, page, _records=records).select(
+        *page,
+        F.size("_records").cast("bigint").alias("_count"),
+        F.array_join(F.transform("_records", lambda r: F.to_json(r)), ",").alias("_json"),
     )
     kept = fragments.groupBy("request_id", "page").agg(
         F.min(F.struct("page_id", "dataset_id", "_count", "_json")).alias("_k")
