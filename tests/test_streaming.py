@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from voltlake import jobs
+from voltlake import jobs, schemas
+from voltlake.operators import shred
 from voltlake.plans import models
 from voltlake.sources import tables
 from voltlake.streaming import gold, loads
@@ -123,3 +126,23 @@ def test_gold_refresh_equals_mart_of_loaded_tables(spark, folder):
     for model in gold.GOLD_MODELS:
         got = gold.read_gold(spark, state, model)
         assert_same_rows(spark_rows(got), spark_rows(expected[model].select(*got.columns)))
+
+
+def test_a_batch_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(page_id):
+        parsed.add(1)
+        return page_id is not None
+
+    feed = dataclasses.replace(loads.FEEDS["generation"], parse=lambda pages: shred.parse_grid_pages(pages.filter(counted("page_id"))))
+    root = tempfile.mkdtemp()
+    loads.seed(spark, feed, spark.createDataFrame([], schemas.RAW_TABLES["generation"][0]), f"{root}/table")
+    # Made-up pages, one of them unusable.
+    record = b'{"startTime":"2024-01-01T00:00:00Z","endTime":"2024-01-01T00:03:00Z","value":1}'
+    pages = spark.createDataFrame([(1, 1, 5, 1, None, b"[" + record + b"]"), (2, 1, 5, 2, None, b"[")], schemas.GRID_PAGES)
+    loads.load_batch(spark, feed, pages, 0, f"{root}/table", f"{root}/quarantine")
+    assert loads.current(spark, feed, f"{root}/table").count() == 1
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    assert parsed.value == 2

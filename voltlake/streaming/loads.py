@@ -44,6 +44,7 @@ from voltlake.functions.timecols import hour_floor, utc_date
 from voltlake.operators import shred
 from voltlake.operators.firstwins import in_span_of
 from voltlake.plans import ingest
+from voltlake.session import written
 from voltlake.sources import tables
 from voltlake.vocabulary import SOURCE_GRID, SOURCE_PRICES, SOURCE_WEATHER
 
@@ -162,9 +163,10 @@ def load_batch(
 
     Returns the UTC dates of every row the batch shreds to, new keys or not
     (a handful of dates per batch), so dependent tables can be refreshed.
-    The batch's rows per key are kept for the duration of the call.
+    The batch's payloads are parsed once, and written to the shared folder for the
+    rows and the quarantine; its rows per key are kept for the duration of the call.
     """
-    parsed = feed.parse(shred.spread_payloads(payloads, feed.payload_id))
+    parsed = written(feed.parse(shred.spread_payloads(payloads, feed.payload_id)), f"parsed-{feed.table}")
     arrivals = feed.explode(parsed).select(*feed.columns, _arrival(feed).alias("_arrival"))
     first = arrivals.groupBy(*feed.keys).agg(
         F.min(F.struct(F.col("_arrival"), *[F.col(c) for c in feed.values])).alias("_first"),
