@@ -64,6 +64,19 @@ def test_grid_pages(spark, payload, reason):
     assert parsed.select("reason", F.size("records")).first() == (reason, 0 if reason else 1)
 
 
+@pytest.mark.parametrize("value,number", [
+    ("1.5", 1.5), ("-2e3", -2000.0), ("null", None), ('"3"', "bad"), ('"NaN"', "bad"), ('""', "bad"), ("true", "bad"), ("{}", "bad"), ("", "bad"),
+])
+def test_grid_values_are_numbers_or_null(spark, value, number):
+    record = RECORD.replace('"value":1', f'"value":{value}') if value else RECORD.replace(',"value":1', "")
+    schema = "page_id long, request_id long, dataset_id int, page int, fetched_at timestamp, payload binary"
+    pages = [(1, 1, 1, 1, None, f"[{RECORD},{record}]".encode()), (2, 1, 1, 2, None, f'{{"data":[{record}]}}'.encode())]
+    parsed = shred.parse_grid_pages(spark.createDataFrame(pages, schema))
+    assert "from_json" in parsed._jdf.queryExecution().optimizedPlan().toString()  # no variant is cast for each number
+    found = [(r.reason, [x.value for x in r.records]) for r in parsed.orderBy("page_id").collect()]
+    assert found == ([("bad_record", [])] * 2 if number == "bad" else [(None, [1.0, number]), (None, [number])])
+
+
 @pytest.mark.parametrize("after,reason", [("", None), ("<oops>", "not_parseable"), ("text", "not_parseable"), ("<!-- </w:FeatureCollection> -->", None)])
 def test_weather_documents(spark, after, reason):
     member = "<w:member><b:BsWfsElement><b:Time>2024-01-01T00:00:00Z</b:Time><b:ParameterName>T</b:ParameterName><b:ParameterValue>1</b:ParameterValue></b:BsWfsElement></w:member>"
